@@ -48,10 +48,14 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_col: str) -> LatestR
         .withColumn("_hi", F.max(F.when(F.col("_is_latest"), record)).over(by_key))
         .withColumn("_ambiguous", ~F.col("_lo").eqNullSafe(F.col("_hi")))
     )
+    # One row per unambiguous key; numbering within the same window partition keeps
+    # the exchange already made on the key instead of adding one for a de-duplication.
+    first = F.row_number().over(by_key.orderBy(F.col(order_col)))
     current = (
         flagged.where(F.col("_is_latest") & ~F.col("_ambiguous"))
+        .withColumn("_copy", first)
+        .where(F.col("_copy") == 1)
         .select(*cols)
-        .dropDuplicates(key)
     )
     quarantine = flagged.where(F.col("_ambiguous")).select(*cols, F.col("_is_latest").alias("latest"))
     return LatestRows(current=current, quarantine=quarantine)

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapdelta.plans.gaps import build_delta, build_final_delta, build_grid, build_segment_fact
+from lapdelta.plans.gaps import build_final_delta, build_gap_tables
 from lapdelta.plans.laps import (
     build_best_lap_times,
     build_driver_dimension,
-    build_pole_drivers,
     build_pole_times,
     build_staged_laps,
     current_laps,
@@ -43,8 +42,7 @@ def build_tables(raw_laps: DataFrame, raw_telemetry: DataFrame, laps: DataFrame
     ``raw_laps``.
     """
     laps = current_laps(raw_laps) if laps is None else laps
-    grid = build_grid(laps, raw_telemetry)
-    delta = build_delta(grid, build_pole_drivers(laps))
+    grid, delta, fact = build_gap_tables(laps, raw_telemetry)
     return BuiltTables(
         raw_laps=raw_laps,
         laps=laps,
@@ -53,7 +51,7 @@ def build_tables(raw_laps: DataFrame, raw_telemetry: DataFrame, laps: DataFrame
         resample_to_grid=grid,
         delta_to_pole=delta,
         driver_dimension=build_driver_dimension(laps),
-        segment_gap_fact=build_segment_fact(delta, laps),
+        segment_gap_fact=fact,
         final_delta=build_final_delta(delta),
         best_lap_time=build_best_lap_times(laps),
         pole_time=build_pole_times(laps),

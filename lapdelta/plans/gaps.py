@@ -2,15 +2,21 @@
 
 Plan shape, chosen for many sessions at once:
 
-1. Best-lap samples are semi-joined to the best laps and resampled per lap; these
-   windows share the one exchange of telemetry on the lap key.
-2. The grid (at most 501 rows per driver and session) is exchanged once on the
-   session. The pole trace join on ``(session, grid_index)``, the change from the
-   previous grid point (a window per driver) and the segment roll-up (a group-by per
-   driver and segment) all reuse that partitioning.
-3. Per-session and per-driver lap figures are joined last, to the few rows per
-   driver the roll-up leaves; adaptive execution broadcasts them only when their
-   measured size is below the broadcast threshold.
+1. One aggregation over the current laps gives every driver's best lap, best legal
+   lap and team (``driver_lap_figures``); the session's pole driver and pole time
+   follow from it with a window over a session's few drivers.
+2. Telemetry is semi-joined to the best-lap keys and resampled per lap. The
+   de-duplication, ordering and interval windows share the one exchange of samples
+   on the lap key. Adaptive execution broadcasts the keys when their measured size is
+   below the broadcast threshold, so only best-lap samples are shuffled; otherwise a
+   sort-merge semi join provides that same exchange.
+3. The grid (at most 501 rows per driver and session) is exchanged once on the
+   session. The mean lap length, the pole driver's time at each grid point, the
+   change from the previous grid point and the segment roll-up are windows and a
+   group-by that all reuse this partitioning: no self-join, no second pass over
+   the telemetry.
+4. Per-driver lap figures are joined last, to the few rows per driver the roll-up
+   leaves.
 """
 
 from __future__ import annotations
@@ -18,17 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapdelta.functions.columns import natural_key, staged_session
+from lapdelta.functions.columns import is_legal, is_timed, natural_key, staged_session
 from lapdelta.operators.resample import resample_on_grid
-from lapdelta.plans.laps import build_best_lap_times, build_pole_drivers, build_pole_times, current_laps
-from lapdelta.plans.telemetry import (
-    TRACE_ORDER,
-    best_lap_samples,
-    build_lap_lengths,
-    build_mean_lap_lengths,
-    clean_trace,
-)
-from lapdelta.schemas import DRIVER_KEY, DRIVER_KEY_RAW, LAP_KEY_RAW, SESSION
+from lapdelta.plans.laps import current_laps
+from lapdelta.plans.telemetry import TRACE_ORDER, clean_trace, distinct_samples
+from lapdelta.schemas import DRIVER_KEY, DRIVER_KEY_RAW, LAP_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
 
 GRID_INTERVALS = 500
@@ -80,11 +80,55 @@ FACT_COLUMNS = [
 ]
 
 
-def resample_traces(traces: DataFrame, mean_lengths: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
-    """Put cleaned traces on the ``intervals + 1`` point relative grid.
+def driver_lap_figures(laps: DataFrame) -> DataFrame:
+    """Per driver and session: best lap, best legal lap, team, and the session's pole figures.
 
-    ``traces`` are cleaned samples keyed by the raw lap key; ``mean_lengths`` holds the
-    session's reference lap length, which turns relative positions into display metres.
+    * ``best_lap_number`` / ``lap_time_seconds``: the quickest timed lap, deleted laps
+      included, the lower lap number on a tie;
+    * ``team``: the smallest team text among the driver's laps;
+    * ``pole_lap_time_seconds``: the session's least timed lap time, deleted included;
+    * ``is_compared``: the driver owns the session's fastest legal lap (ties to the
+      lower lap number, then the smaller code) - the trace everyone is compared with.
+
+    One partial aggregation over the laps, then a window over each session's drivers.
+    """
+    best = F.min(F.when(is_timed("LapTime_seconds"), F.struct("LapTime_seconds", "LapNumber")))
+    legal = F.min(
+        F.when(is_legal("LapTime_seconds", "Deleted"), F.struct("LapTime_seconds", "LapNumber", "Driver"))
+    )
+    per_driver = laps.groupBy(*DRIVER_KEY_RAW).agg(
+        best.alias("_best"), legal.alias("_legal"), F.min("Team").alias("team")
+    )
+    session = Window.partitionBy(*SESSION_RAW)
+    return per_driver.select(
+        *DRIVER_KEY_RAW,
+        F.col("team"),
+        F.col("_best.LapNumber").alias("best_lap_number"),
+        F.col("_best.LapTime_seconds").alias("lap_time_seconds"),
+        F.min("_best.LapTime_seconds").over(session).alias("pole_lap_time_seconds"),
+        F.coalesce(F.col("_legal") == F.min("_legal").over(session), F.lit(False)).alias("is_compared"),
+    )
+
+
+def best_lap_keys(figures: DataFrame) -> DataFrame:
+    """Lap key of every driver's best lap."""
+    return figures.where(F.col("best_lap_number").isNotNull()).select(
+        *SESSION_RAW, "Driver", F.col("best_lap_number").alias("LapNumber")
+    )
+
+
+def session_poles(figures: DataFrame) -> DataFrame:
+    """Per session, the compared (pole) driver's code; sessions without a legal lap have no row."""
+    return figures.where(F.col("is_compared")).select(*staged_session(), F.col("Driver").alias("pole_driver_code"))
+
+
+def resample_best_laps(traces: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
+    """Cleaned best-lap traces on the relative grid, exchanged once on the session.
+
+    ``nominal_distance_m`` is the grid position times the mean measured lap length of
+    the session's traced drivers, each weighted once; the mean is a window over the
+    session on the grid rows themselves, summed through a fixed-scale decimal so it
+    does not depend on the order partial sums arrive in.
     """
     grid = resample_on_grid(
         traces,
@@ -94,29 +138,36 @@ def resample_traces(traces: DataFrame, mean_lengths: DataFrame, intervals: int =
         time="Time_seconds",
         carry=["Speed"],
         intervals=intervals,
+    ).select(
+        *staged_session(),
+        F.col("Driver").alias("driver_code"),
+        "grid_index",
+        "grid_relative_position",
+        F.col("Speed").alias("speed_kph"),
+        F.col("elapsed_at_grid").alias("elapsed_seconds_at_grid"),
+        "trace_length",
     )
+    by_driver = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
+    by_session = Window.partitionBy(*SESSION)
+    first = F.row_number().over(by_driver) == 1
     return (
-        grid.select(
-            *staged_session(),
-            F.col("Driver").alias("driver_code"),
-            "grid_index",
-            "grid_relative_position",
-            F.col("Speed").alias("speed_kph"),
-            F.col("elapsed_at_grid").alias("elapsed_seconds_at_grid"),
-        )
-        .join(mean_lengths.select(*SESSION, "reference_lap_distance_m"), SESSION, "left")
+        grid.repartition(*SESSION)
+        .withColumn("_first", first)
         .withColumn(
-            "nominal_distance_m", F.col("grid_relative_position") * F.col("reference_lap_distance_m")
+            "_mean_length",
+            F.sum(F.when(F.col("_first"), F.col("trace_length").cast("decimal(38,9)"))).over(by_session).cast("double")
+            / F.count(F.when(F.col("_first"), F.lit(1))).over(by_session).cast("double"),
         )
+        .withColumn("nominal_distance_m", F.col("grid_relative_position") * F.col("_mean_length"))
         .select(*GRID_COLUMNS)
     )
 
 
 def build_grid(laps: DataFrame, telemetry: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
     """Every driver's best-lap trace on the common relative grid."""
-    samples = best_lap_samples(laps, telemetry)
-    means = build_mean_lap_lengths(build_lap_lengths(samples))
-    return resample_traces(clean_trace(samples), means, intervals)
+    keys = best_lap_keys(driver_lap_figures(laps))
+    samples = distinct_samples(telemetry.join(keys, LAP_KEY_RAW, "left_semi"))
+    return resample_best_laps(clean_trace(samples), intervals)
 
 
 def resample_to_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -125,26 +176,26 @@ def resample_to_grid(spark: SparkSession, root: str) -> DataFrame:
     return build_grid(current_laps(t.laps()), t.telemetry())
 
 
-def build_delta(grid: DataFrame, pole_drivers: DataFrame) -> DataFrame:
+def build_delta(grid: DataFrame, poles: DataFrame) -> DataFrame:
     """Gap to the session's pole driver at every grid point both have, and its change.
 
-    The grid is exchanged once on the session; the pole-trace join on
-    ``(session, grid_index)`` and the per-driver change window reuse that partitioning.
+    The pole driver's time and speed at a grid point are window aggregates over that
+    point's rows of the session, and the change is a window over the driver's points;
+    both reuse the grid's partitioning on the session.
     """
-    g = grid.repartition(*SESSION)
-    pole = g.join(pole_drivers.select(*SESSION, "driver_code"), [*SESSION, "driver_code"], "left_semi").select(
-        *SESSION,
-        "grid_index",
-        F.col("elapsed_seconds_at_grid").alias("pole_elapsed_seconds"),
-        F.col("speed_kph").alias("pole_speed_kph"),
-    )
-    w = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
+    at_point = Window.partitionBy(*SESSION, "grid_index")
+    along = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
+    is_pole = F.col("driver_code") == F.col("pole_driver_code")
     return (
-        g.join(pole, [*SESSION, "grid_index"])
+        grid.join(poles, SESSION)
+        .withColumn("_pole_here", F.max(is_pole.cast("int")).over(at_point))
+        .withColumn("pole_elapsed_seconds", F.max(F.when(is_pole, F.col("elapsed_seconds_at_grid"))).over(at_point))
+        .withColumn("pole_speed_kph", F.max(F.when(is_pole, F.col("speed_kph"))).over(at_point))
+        .where(F.col("_pole_here") == 1)
         .withColumn("delta_to_pole_seconds", F.col("elapsed_seconds_at_grid") - F.col("pole_elapsed_seconds"))
         .withColumn("speed_delta_kph", F.col("speed_kph") - F.col("pole_speed_kph"))
         .withColumn(
-            "delta_change_seconds", F.col("delta_to_pole_seconds") - F.lag("delta_to_pole_seconds").over(w)
+            "delta_change_seconds", F.col("delta_to_pole_seconds") - F.lag("delta_to_pole_seconds").over(along)
         )
         .select(*DELTA_COLUMNS)
     )
@@ -154,24 +205,15 @@ def delta_to_pole(spark: SparkSession, root: str) -> DataFrame:
     """Gap in time and speed to the pole driver at every common grid point."""
     t = RawTables(spark, root)
     laps = current_laps(t.laps())
-    return build_delta(build_grid(laps, t.telemetry()), build_pole_drivers(laps))
+    return build_delta(build_grid(laps, t.telemetry()), session_poles(driver_lap_figures(laps)))
 
 
-def driver_teams(laps: DataFrame) -> DataFrame:
-    """The driver's team text in the session as given; the smallest if several."""
-    return (
-        laps.groupBy(*DRIVER_KEY_RAW)
-        .agg(F.min("Team").alias("team"))
-        .select(*staged_session(), F.col("Driver").alias("driver_code"), "team")
-    )
-
-
-def build_segment_fact(delta: DataFrame, laps: DataFrame, segment_m: int = SEGMENT_METRES) -> DataFrame:
+def build_segment_fact(delta: DataFrame, figures: DataFrame, segment_m: int = SEGMENT_METRES) -> DataFrame:
     """Time gained or lost against the pole driver in every ``segment_m`` segment.
 
     Changes are summed with null as 0, so a driver's changes add up to the final delta
     minus the first delta; the cumulative delta is the delta at the segment's last grid
-    point.
+    point. ``figures`` are the driver lap figures of the same laps.
     """
     seg = (F.floor(F.col("nominal_distance_m") / F.lit(float(segment_m))) * F.lit(segment_m)).cast("int")
     rolled = (
@@ -186,40 +228,41 @@ def build_segment_fact(delta: DataFrame, laps: DataFrame, segment_m: int = SEGME
             F.count("*").alias("grid_points"),
         )
     )
-    best = build_best_lap_times(laps)
-    poles = build_pole_times(laps)
-    teams = driver_teams(laps)
-    return (
-        rolled.join(teams, DRIVER_KEY, "left")
-        .join(best, DRIVER_KEY, "left")
-        .join(poles, SESSION, "left")
-        .select(
-            natural_key(*SESSION, "driver_code", "segment_start_m").alias("gap_id"),
-            *SESSION,
-            "driver_code",
-            "team",
-            "segment_start_m",
-            (F.col("segment_start_m") + F.lit(segment_m)).alias("segment_end_m"),
-            "delta_change_seconds",
-            "cumulative_delta_seconds",
-            "avg_speed_kph",
-            "pole_avg_speed_kph",
-            (F.col("avg_speed_kph") - F.col("pole_avg_speed_kph")).alias("speed_delta_kph"),
-            "min_speed_kph",
-            "lap_time_seconds",
-            "pole_lap_time_seconds",
-            (F.col("lap_time_seconds") - F.col("pole_lap_time_seconds")).alias("total_gap_seconds"),
-            (F.col("lap_time_seconds") == F.col("pole_lap_time_seconds")).alias("is_pole_sitter"),
-            "grid_points",
-        )
+    per_driver = figures.select(
+        *staged_session(),
+        F.col("Driver").alias("driver_code"),
+        "team",
+        "lap_time_seconds",
+        "pole_lap_time_seconds",
+    )
+    return rolled.join(per_driver, DRIVER_KEY, "left").select(
+        natural_key(*SESSION, "driver_code", "segment_start_m").alias("gap_id"),
+        *SESSION,
+        "driver_code",
+        "team",
+        "segment_start_m",
+        (F.col("segment_start_m") + F.lit(segment_m)).alias("segment_end_m"),
+        "delta_change_seconds",
+        "cumulative_delta_seconds",
+        "avg_speed_kph",
+        "pole_avg_speed_kph",
+        (F.col("avg_speed_kph") - F.col("pole_avg_speed_kph")).alias("speed_delta_kph"),
+        "min_speed_kph",
+        "lap_time_seconds",
+        "pole_lap_time_seconds",
+        (F.col("lap_time_seconds") - F.col("pole_lap_time_seconds")).alias("total_gap_seconds"),
+        (F.col("lap_time_seconds") == F.col("pole_lap_time_seconds")).alias("is_pole_sitter"),
+        "grid_points",
     )
 
 
 def build_gap_tables(laps: DataFrame, telemetry: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Grid, delta and segment fact of every session, from current laps and raw telemetry."""
-    grid = build_grid(laps, telemetry)
-    delta = build_delta(grid, build_pole_drivers(laps))
-    return grid, delta, build_segment_fact(delta, laps)
+    figures = driver_lap_figures(laps)
+    samples = distinct_samples(telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
+    grid = resample_best_laps(clean_trace(samples))
+    delta = build_delta(grid, session_poles(figures))
+    return grid, delta, build_segment_fact(delta, figures)
 
 
 def segment_gap_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -239,5 +282,4 @@ def build_final_delta(delta: DataFrame) -> DataFrame:
 def final_delta(spark: SparkSession, root: str) -> DataFrame:
     """Interpolated finish-line gap to the pole driver of every driver."""
     t = RawTables(spark, root)
-    laps = current_laps(t.laps())
-    return build_final_delta(build_delta(build_grid(laps, t.telemetry()), build_pole_drivers(laps)))
+    return build_final_delta(build_gap_tables(current_laps(t.laps()), t.telemetry())[1])

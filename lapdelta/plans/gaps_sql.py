@@ -5,12 +5,12 @@ every sample of its trace), independent of the interval ownership the Spark job
 """
 
 from lapdelta.plans.laps_sql import POLE_DRIVER_CTE, STAGED_SESSION, TIMED, nn
-from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE, LENGTHS_CTE
+from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE
 
 LAP = "series, season, round, session, Driver, LapNumber"
 
 GRID_CTE = f"""
-{BEST_SAMPLES_CTE}, {LENGTHS_CTE},
+{BEST_SAMPLES_CTE},
 tr AS (
     SELECT series, season, round, session, Driver, LapNumber,
         {nn('Distance')} AS d, {nn('Time_seconds')} AS t, {nn('Speed')} AS v,
@@ -32,6 +32,12 @@ tr_next AS (
         lead(t) OVER (PARTITION BY {LAP} ORDER BY idx) AS t1
     FROM tr_pos
 ),
+means AS (
+    SELECT series, season, round, session,
+        CAST(sum(CAST(lap_len AS DECIMAL(38, 9))) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS reference_lap_distance_m
+    FROM (SELECT DISTINCT series, season, round, session, Driver, lap_len FROM tr_len WHERE lap_len > 0)
+    GROUP BY series, season, round, session
+),
 points AS (SELECT CAST(range AS INTEGER) AS k, CAST(range AS DOUBLE) / CAST(500 AS DOUBLE) AS g FROM range(0, 501)),
 candidates AS (
     SELECT s.*, pt.k, pt.g,
