@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapdelta.functions.columns import as_int, is_timed, staged_session
 from lapdelta.operators.resample import GridAxis, asof_on_grid, resample_on_grid
 from lapdelta.operators.runs import held_values, run_ids
-from lapdelta.plans.gaps import build_grid, resample_to_grid
+from lapdelta.plans.gaps import build_grid, driver_lap_figures, resample_to_grid, session_poles
 from lapdelta.plans.laps import best_laps, build_pole_times, current_laps
 from lapdelta.plans.telemetry import (
     TRACE_ORDER,
@@ -418,3 +418,83 @@ def build_sampling_gaps(samples: DataFrame, threshold_s: float = DROPOUT_SECONDS
 def telemetry_sampling_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Dropouts: consecutive samples of a trace more than half a second apart."""
     return build_sampling_gaps(cleaned_samples(RawTables(spark, root).telemetry()))
+
+
+APEX_HALF_WINDOW = 10
+
+
+def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int = APEX_HALF_WINDOW) -> DataFrame:
+    """Minimum speed of every driver around each corner apex of the session.
+
+    Corners are taken from the compared (pole) driver's best lap: a grid point whose
+    speed is the least within ``half_window`` points either side, the first of a flat
+    minimum. Every driver's least speed within that same window of grid points is
+    then compared with the pole driver's, and drivers are ranked per corner (highest
+    apex speed first). The window is expanded into its grid indexes and equi-joined,
+    so no range join is needed.
+    """
+    pole_rows = grid.join(poles.withColumnRenamed("pole_driver_code", "driver_code"), DRIVER_KEY, "left_semi")
+    along = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
+    near = along.rowsBetween(-half_window, half_window)
+    by_session = Window.partitionBy(*SESSION).orderBy("grid_index")
+    apexes = (
+        pole_rows.where(F.col("speed_kph").isNotNull())
+        .withColumn("_local_min", F.min("speed_kph").over(near))
+        .withColumn("_prev", F.lag("speed_kph").over(along))
+        .where(
+            (F.col("speed_kph") == F.col("_local_min"))
+            & (F.col("_prev").isNull() | (F.col("_prev") > F.col("speed_kph")))
+        )
+        .withColumn("corner_number", F.row_number().over(by_session).cast("int"))
+        .select(
+            *SESSION,
+            "corner_number",
+            F.col("grid_index").alias("apex_grid_index"),
+            F.col("nominal_distance_m").alias("apex_nominal_m"),
+        )
+    )
+    window_points = apexes.withColumn(
+        "grid_index",
+        F.explode(
+            F.sequence(
+                F.greatest(F.lit(0), F.col("apex_grid_index") - half_window),
+                F.least(F.lit(500), F.col("apex_grid_index") + half_window),
+            )
+        ),
+    )
+    per_driver = (
+        grid.join(window_points, [*SESSION, "grid_index"])
+        .groupBy(*DRIVER_KEY, "corner_number", "apex_grid_index", "apex_nominal_m")
+        .agg(F.min("speed_kph").alias("apex_speed_kph"))
+        .where(F.col("apex_speed_kph").isNotNull())
+    )
+    compared = poles.withColumnRenamed("pole_driver_code", "driver_code")
+    pole_speed = per_driver.join(compared, DRIVER_KEY, "left_semi").select(
+        *SESSION, "corner_number", F.col("apex_speed_kph").alias("pole_apex_speed_kph")
+    )
+    rank = Window.partitionBy(*SESSION, "corner_number").orderBy(F.col("apex_speed_kph").desc(), "driver_code")
+    return (
+        per_driver.join(pole_speed, [*SESSION, "corner_number"], "left")
+        .withColumn("speed_delta_kph", F.col("apex_speed_kph") - F.col("pole_apex_speed_kph"))
+        .withColumn("rank", F.row_number().over(rank).cast("int"))
+        .select(
+            *SESSION,
+            "corner_number",
+            "apex_grid_index",
+            "apex_nominal_m",
+            "driver_code",
+            "apex_speed_kph",
+            "pole_apex_speed_kph",
+            "speed_delta_kph",
+            "rank",
+        )
+    )
+
+
+def corner_apex_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum speed at each corner apex of every best lap, compared across drivers per corner."""
+    t = RawTables(spark, root)
+    laps = current_laps(t.laps())
+    figures = driver_lap_figures(laps)
+    grid = build_grid(laps, t.telemetry())
+    return build_corner_apex_speeds(grid, session_poles(figures))
