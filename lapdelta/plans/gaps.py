@@ -256,13 +256,15 @@ def build_segment_fact(delta: DataFrame, figures: DataFrame, segment_m: int = SE
     )
 
 
-def build_gap_tables(laps: DataFrame, telemetry: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def build_gap_tables(
+    laps: DataFrame, telemetry: DataFrame, intervals: int = GRID_INTERVALS, segment_m: int = SEGMENT_METRES
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Grid, delta and segment fact of every session, from current laps and raw telemetry."""
     figures = driver_lap_figures(laps)
     samples = distinct_samples(telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
-    grid = resample_best_laps(clean_trace(samples))
+    grid = resample_best_laps(clean_trace(samples), intervals)
     delta = build_delta(grid, session_poles(figures))
-    return grid, delta, build_segment_fact(delta, figures)
+    return grid, delta, build_segment_fact(delta, figures, segment_m)
 
 
 def segment_gap_fact(spark: SparkSession, root: str) -> DataFrame:
