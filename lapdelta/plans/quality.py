@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapdelta.functions.columns import natural_key, staged_session
-from lapdelta.plans.built import BuiltTables, built_from_root
+from lapdelta.plans.built import BuiltTables, built_from_root, materialized_from_root
 from lapdelta.plans.laps import session_list, stage_laps
 from lapdelta.schemas import DRIVER_KEY, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
@@ -246,5 +246,5 @@ def build_quality_report(built: BuiltTables, results: dict[str, DataFrame] | Non
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Failures per check and session over all built tables."""
-    return build_quality_report(built_from_root(spark, root))
+    """Failures per check and session over all built tables (each built once, then checked)."""
+    return build_quality_report(materialized_from_root(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stash(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the work root and read it back.
+
+    This cuts the lineage the way a checkpoint does, but computes the rows once (an
+    unpersisted checkpoint computes them twice) and keeps them columnar, so later reads
+    prune columns and push filters down.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
