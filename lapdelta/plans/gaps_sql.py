@@ -14,7 +14,9 @@ GRID_CTE = f"""
 tr AS (
     SELECT series, season, round, session, Driver, LapNumber,
         {nn('Distance')} AS d, {nn('Time_seconds')} AS t, {nn('Speed')} AS v,
-        {nn('Throttle')} AS thr, Brake AS brk, nGear AS gear, {nn('RPM')} AS rpm, DRS AS drs
+        row_number() OVER (PARTITION BY {LAP} ORDER BY Time_seconds NULLS FIRST, Distance NULLS FIRST,
+            Speed NULLS FIRST, Throttle NULLS FIRST, Brake NULLS FIRST, nGear NULLS FIRST, RPM NULLS FIRST,
+            DRS NULLS FIRST) AS raw_order
     FROM best_samples
 ),
 tr_len AS (
@@ -23,8 +25,7 @@ tr_len AS (
 ),
 tr_pos AS (
     SELECT *, d / lap_len AS p,
-        row_number() OVER (PARTITION BY {LAP} ORDER BY t NULLS FIRST, d NULLS FIRST, v NULLS FIRST,
-            thr NULLS FIRST, brk NULLS FIRST, gear NULLS FIRST, rpm NULLS FIRST, drs NULLS FIRST) AS idx
+        row_number() OVER (PARTITION BY {LAP} ORDER BY raw_order) AS idx
     FROM tr_len WHERE lap_len > 0
 ),
 tr_next AS (

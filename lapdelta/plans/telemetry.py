@@ -17,9 +17,10 @@ from lapdelta.plans.laps import best_laps, current_laps
 from lapdelta.schemas import LAP_KEY_RAW, SESSION, SESSION_RAW, TELEMETRY_CHANNELS
 from lapdelta.sources.tables import RawTables
 
-# Order of samples within a trace: time, then distance, then the remaining channels so
-# that ties are broken the same way on every run.
-TRACE_ORDER = ["Time_seconds", "Distance", "Speed", "Throttle", "Brake", "nGear", "RPM", "DRS"]
+# Order of samples within a trace: time, then distance, then the remaining channels as
+# delivered, so that ties are broken the same way on every run. ``distinct_samples``
+# numbers samples in this order; later windows order by that number alone.
+TRACE_ORDER = ["sample_index"]
 SAMPLE_VALUES = TELEMETRY_CHANNELS
 BEST_LAP_TRACE_COLUMNS = [*SESSION_RAW, "Driver", "LapNumber", *TELEMETRY_CHANNELS]
 

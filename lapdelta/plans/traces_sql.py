@@ -4,9 +4,9 @@ from lapdelta.plans.laps_sql import STAGED_SESSION
 from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE, SAMPLES_CTE
 
 LAP = "series, season, round, session, Driver, LapNumber"
-ORDER = (
-    "t NULLS FIRST, d NULLS FIRST, v NULLS FIRST, thr NULLS FIRST, brk NULLS FIRST, gear NULLS FIRST, "
-    "rpm NULLS FIRST, drs NULLS FIRST"
+RAW_ORDER = (
+    "Time_seconds NULLS FIRST, Distance NULLS FIRST, Speed NULLS FIRST, Throttle NULLS FIRST, "
+    "Brake NULLS FIRST, nGear NULLS FIRST, RPM NULLS FIRST, DRS NULLS FIRST"
 )
 
 
@@ -18,11 +18,12 @@ TRACE_CTE = f"""
 {BEST_SAMPLES_CTE},
 trace AS (
     SELECT {LAP}, {_nn('Distance')} AS d, {_nn('Time_seconds')} AS t, {_nn('Speed')} AS v,
-        {_nn('Throttle')} AS thr, Brake AS brk, nGear AS gear, {_nn('RPM')} AS rpm, DRS AS drs
+        {_nn('Throttle')} AS thr, Brake AS brk, nGear AS gear, {_nn('RPM')} AS rpm, DRS AS drs,
+        row_number() OVER (PARTITION BY {LAP} ORDER BY {RAW_ORDER}) AS raw_order
     FROM best_samples
 ),
 ordered AS (
-    SELECT *, row_number() OVER (PARTITION BY {LAP} ORDER BY {ORDER}) AS i
+    SELECT *, row_number() OVER (PARTITION BY {LAP} ORDER BY raw_order) AS i
     FROM trace WHERE d IS NOT NULL AND t IS NOT NULL
 ),
 held AS (
