@@ -498,3 +498,42 @@ def corner_apex_speeds(spark: SparkSession, root: str) -> DataFrame:
     figures = driver_lap_figures(laps)
     grid = build_grid(laps, t.telemetry())
     return build_corner_apex_speeds(grid, session_poles(figures))
+
+
+def teammate_pairs(figures: DataFrame) -> DataFrame:
+    """Teammates of each session, each driver paired with the next driver of the team by code.
+
+    Team text is compared trimmed and upper-cased, since the feed pads and re-cases it.
+    Pairing consecutive drivers (not every pair) gives the one pair of a two-car team
+    and a chain for a team listed with more drivers.
+    """
+    w = Window.partitionBy(*SESSION, "team").orderBy("driver_code")
+    return (
+        figures.where(F.col("team").isNotNull() & F.col("best_lap_number").isNotNull())
+        .select(*staged_session(), F.col("Driver").alias("driver_code"), F.upper(F.trim("team")).alias("team"))
+        .withColumn("driver_b", F.lead("driver_code").over(w))
+        .where(F.col("driver_b").isNotNull())
+        .select(*SESSION, "team", F.col("driver_code").alias("driver_a"), "driver_b")
+    )
+
+
+def build_teammate_delta(grid: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Finish gap between teammates' best-lap traces and the share of the lap each led."""
+    elapsed = F.col("elapsed_seconds_at_grid")
+    a = grid.select(*SESSION, F.col("driver_code").alias("driver_a"), "grid_index", elapsed.alias("_ea"))
+    b = grid.select(*SESSION, F.col("driver_code").alias("driver_b"), "grid_index", elapsed.alias("_eb"))
+    both = pairs.join(a, [*SESSION, "driver_a"]).join(b, [*SESSION, "driver_b", "grid_index"])
+    return both.groupBy(*SESSION, "team", "driver_a", "driver_b").agg(
+        F.count("*").alias("common_points"),
+        F.max_by(F.col("_ea") - F.col("_eb"), "grid_index").alias("finish_gap_seconds"),
+        F.avg((F.col("_ea") < F.col("_eb")).cast("double")).alias("share_led_by_a"),
+        F.avg((F.col("_eb") < F.col("_ea")).cast("double")).alias("share_led_by_b"),
+    )
+
+
+def teammate_delta(spark: SparkSession, root: str) -> DataFrame:
+    """For every pair of teammates in a session, the finish gap and how much of the lap each led."""
+    t = RawTables(spark, root)
+    laps = current_laps(t.laps())
+    figures = driver_lap_figures(laps)
+    return build_teammate_delta(build_grid(laps, t.telemetry()), teammate_pairs(figures))
