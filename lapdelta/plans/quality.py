@@ -77,7 +77,7 @@ def build_not_null_check(built: BuiltTables) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Nulls in the key and measure columns of every built table, per table, column and session."""
-    return build_not_null_check(built_from_root(spark, root))
+    return build_not_null_check(materialized_from_root(spark, root))
 
 
 def repeated_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
@@ -94,17 +94,44 @@ def repeated_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     )
 
 
+def repeated_sample_ids(staged_telemetry: DataFrame, table_name: str = "stage_telemetry") -> DataFrame:
+    """Repeated ``telemetry_sample_id`` values without shuffling every sample id.
+
+    An id is its lap's prefix, '-', and the sample's number, which counts 1..n within
+    a lap; the part after the last '-' is digits only, so two ids are equal exactly
+    when prefix and number are. Counting rows and the largest number per prefix is a
+    map-side combined aggregate (one row per lap crosses the network). A prefix whose
+    row count exceeds its largest number holds repeats; only those prefixes' rows are
+    grouped by id.
+    """
+    with_prefix = staged_telemetry.where(F.col("telemetry_sample_id").isNotNull()).withColumn(
+        "_prefix", F.regexp_extract("telemetry_sample_id", r"^(.*)-[0-9]+$", 1)
+    )
+    suspicious = (
+        with_prefix.groupBy("_prefix")
+        .agg(F.count("*").alias("_rows"), F.max("sample_index").alias("_top"))
+        .where(F.col("_rows") != F.col("_top"))
+        .select("_prefix")
+    )
+    return repeated_keys(
+        with_prefix.join(suspicious, "_prefix", "left_semi"), table_name, ["telemetry_sample_id"]
+    )
+
+
 def build_unique_check(built: BuiltTables) -> DataFrame:
     out = None
     for name, key in UNIQUE_KEYS.items():
-        part = repeated_keys(getattr(built, name), name, key)
+        if name == "stage_telemetry":
+            part = repeated_sample_ids(built.stage_telemetry, name)
+        else:
+            part = repeated_keys(getattr(built, name), name, key)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of each built table's identifying key, per session."""
-    return build_unique_check(built_from_root(spark, root))
+    return build_unique_check(materialized_from_root(spark, root))
 
 
 def build_relationship_check(fact: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """DuckDB SQL stating what the fact reports and gating checks return, used to test them."""
 
 from lapdelta.plans.gaps_sql import DELTA_CTE, FACT_CTE, FINAL_DELTA_CTE, LAP_FIGURES_CTE
+from lapdelta.plans.laps_sql import nn as _nn
+from lapdelta.plans.telemetry_sql import SAMPLES_CTE
 
 DRIVER_SUMMARY_SQL = f"""
 WITH {FACT_CTE},
@@ -71,3 +73,71 @@ WHERE f.driver_code IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM dim d WHERE d.series = f.series AND d.season = f.season AND d.round_number = f.round_number
         AND d.session_name = f.session_name AND d.driver_code = f.driver_code)
 """
+
+# Built tables as CTEs on top of the fact chain: staged laps, staged telemetry, dimension.
+BUILT_CTE = f"""
+{FACT_CTE}, {SAMPLES_CTE},
+sl AS (
+    SELECT series || '-' || CAST(season AS VARCHAR) || '-' || round || '-' || session || '-' || Driver
+            || '-' || CAST(CAST({_nn('LapNumber')} AS INTEGER) AS VARCHAR) AS lap_id,
+        series, season, CAST(round AS INTEGER) AS round_number, session AS session_name,
+        Driver AS driver_code, CAST({_nn('LapNumber')} AS INTEGER) AS lap_number
+    FROM cur
+),
+st AS (
+    SELECT series || '-' || CAST(season AS VARCHAR) || '-' || round || '-' || session || '-' || Driver
+            || '-' || CAST(CAST(LapNumber AS INTEGER) AS VARCHAR) || '-' || CAST(sample_index AS VARCHAR)
+            AS telemetry_sample_id,
+        series, season, CAST(round AS INTEGER) AS round_number, session AS session_name, Driver AS driver_code,
+        {_nn('Distance')} AS distance_m, {_nn('Time_seconds')} AS elapsed_seconds
+    FROM numbered
+),
+dim AS (
+    SELECT DISTINCT series, season, CAST(round AS INTEGER) AS round_number, session AS session_name,
+        Driver AS driver_code, DriverNumber AS driver_number, Team AS team
+    FROM cur
+)"""
+
+
+def _nulls(table: str, source: str, cols: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, series, season, round_number, session_name, "
+        f"count(*) AS failing_rows FROM {source} WHERE {c} IS NULL "
+        "GROUP BY series, season, round_number, session_name"
+        for c in cols
+    ]
+    return " UNION ALL ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = f"""
+WITH {BUILT_CTE}
+{_nulls('stage_laps', 'sl', ['lap_id', 'driver_code', 'lap_number', 'season'])}
+UNION ALL {_nulls('stage_telemetry', 'st', ['telemetry_sample_id', 'driver_code', 'distance_m', 'elapsed_seconds'])}
+UNION ALL {_nulls('resample_to_grid', 'grid', ['driver_code', 'grid_index', 'grid_relative_position', 'elapsed_seconds_at_grid'])}
+UNION ALL {_nulls('delta_to_pole', 'delta', ['driver_code', 'grid_index', 'delta_to_pole_seconds'])}
+UNION ALL {_nulls('driver_dimension', 'dim', ['driver_code', 'team'])}
+UNION ALL {_nulls('segment_gap_fact', 'fact', ['gap_id', 'driver_code', 'segment_start_m', 'delta_change_seconds', 'cumulative_delta_seconds', 'team'])}
+"""
+
+
+def _repeats(table: str, source: str, key: str, parts: list[str]) -> str:
+    present = " AND ".join(f"{p} IS NOT NULL" for p in parts)
+    return (
+        f"SELECT '{table}' AS table_name, series, season, round_number, session_name, {key} AS key_value, "
+        f"count(*) AS occurrences FROM {source} WHERE {present} "
+        f"GROUP BY {key}, series, season, round_number, session_name HAVING count(*) > 1"
+    )
+
+
+_SK = ["series", "season", "round_number", "session_name"]
+_SK_TEXT = "series || '-' || CAST(season AS VARCHAR) || '-' || CAST(round_number AS VARCHAR) || '-' || session_name"
+
+CHECK_UNIQUE_SQL = f"""
+WITH {BUILT_CTE}
+{_repeats('stage_laps', 'sl', 'lap_id', ['lap_id'])}
+UNION ALL {_repeats('stage_telemetry', 'st', 'telemetry_sample_id', ['telemetry_sample_id'])}
+UNION ALL {_repeats('resample_to_grid', 'grid', _SK_TEXT + " || '-' || driver_code || '-' || CAST(grid_index AS VARCHAR)", _SK + ['driver_code', 'grid_index'])}
+UNION ALL {_repeats('delta_to_pole', 'delta', _SK_TEXT + " || '-' || driver_code || '-' || CAST(grid_index AS VARCHAR)", _SK + ['driver_code', 'grid_index'])}
+UNION ALL {_repeats('driver_dimension', 'dim', _SK_TEXT + " || '-' || driver_code", _SK + ['driver_code'])}
+UNION ALL {_repeats('segment_gap_fact', 'fact', 'gap_id', ['gap_id'])}
+"""

@@ -139,3 +139,17 @@ def test_runs_and_held_values(spark):
     out = held_values(run_ids(df, ["g"], ["i"], F.col("f"), "run"), ["g"], ["i"], "d", "held").orderBy("i").collect()
     assert [r.run for r in out] == [1, 1, None, None, 2, 2, 2, None]
     assert [r.held for r in out] == [10.0] * 7 + [None]
+
+
+def test_repeated_sample_ids_only_flags_real_repeats(spark):
+    from lapdelta.plans.quality import repeated_sample_ids
+
+    # Two laps share the prefix "S-1-Q-AAA-2" (made up); a third lap is clean.
+    rows = [("S-1-Q-AAA-2-%d" % i, i) for i in (1, 2, 3)] + [("S-1-Q-AAA-2-%d" % i, i) for i in (1, 2)]
+    rows += [("S-1-Q-AAA-21-%d" % i, i) for i in (1, 2)] + [(None, 1)]
+    df = spark.createDataFrame(
+        [(r[0], r[1], "S", 1, 1, "Q") for r in rows],
+        "telemetry_sample_id string, sample_index long, series string, season int, round_number int, session_name string",
+    )
+    got = sorted((r.key_value, r.occurrences) for r in repeated_sample_ids(df).collect())
+    assert got == [("S-1-Q-AAA-2-1", 2), ("S-1-Q-AAA-2-2", 2)]
