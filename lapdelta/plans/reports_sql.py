@@ -141,3 +141,69 @@ UNION ALL {_repeats('delta_to_pole', 'delta', _SK_TEXT + " || '-' || driver_code
 UNION ALL {_repeats('driver_dimension', 'dim', _SK_TEXT + " || '-' || driver_code", _SK + ['driver_code'])}
 UNION ALL {_repeats('segment_gap_fact', 'fact', 'gap_id', ['gap_id'])}
 """
+
+_FINISH_ROWS = """
+SELECT f.series, f.season, f.round_number, f.session_name
+FROM final f
+JOIN best_time b ON f.series = b.series AND f.season = b.season AND f.round_number = b.round_number
+    AND f.session_name = b.session_name AND f.driver_code = b.driver_code
+JOIN pole_time p ON f.series = p.series AND f.season = p.season AND f.round_number = p.round_number
+    AND f.session_name = p.session_name
+WHERE abs(f.interpolated_gap_seconds - (b.lap_time_seconds - p.pole_lap_time_seconds)) > 0.01"""
+
+_SECTOR_ROWS = f"""
+SELECT series, season, CAST(round AS INTEGER) AS round_number, session AS session_name
+FROM cur
+WHERE {_nn('LapTime_seconds')} IS NOT NULL AND {_nn('Sector1Time_seconds')} IS NOT NULL
+    AND {_nn('Sector2Time_seconds')} IS NOT NULL AND {_nn('Sector3Time_seconds')} IS NOT NULL
+    AND abs(Sector1Time_seconds + Sector2Time_seconds + Sector3Time_seconds - LapTime_seconds) > 0.05"""
+
+_ORPHAN_ROWS = """
+SELECT f.series, f.season, f.round_number, f.session_name
+FROM fact f
+WHERE f.driver_code IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM dim d WHERE d.series = f.series AND d.season = f.season AND d.round_number = f.round_number
+        AND d.session_name = f.session_name AND d.driver_code = f.driver_code)"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {BUILT_CTE}, {FINAL_DELTA_CTE},
+nn_rows AS (
+{_nulls('stage_laps', 'sl', ['lap_id', 'driver_code', 'lap_number', 'season'])}
+UNION ALL {_nulls('stage_telemetry', 'st', ['telemetry_sample_id', 'driver_code', 'distance_m', 'elapsed_seconds'])}
+UNION ALL {_nulls('resample_to_grid', 'grid', ['driver_code', 'grid_index', 'grid_relative_position', 'elapsed_seconds_at_grid'])}
+UNION ALL {_nulls('delta_to_pole', 'delta', ['driver_code', 'grid_index', 'delta_to_pole_seconds'])}
+UNION ALL {_nulls('driver_dimension', 'dim', ['driver_code', 'team'])}
+UNION ALL {_nulls('segment_gap_fact', 'fact', ['gap_id', 'driver_code', 'segment_start_m', 'delta_change_seconds', 'cumulative_delta_seconds', 'team'])}
+),
+uq_rows AS (
+{_repeats('stage_laps', 'sl', 'lap_id', ['lap_id'])}
+UNION ALL {_repeats('stage_telemetry', 'st', 'telemetry_sample_id', ['telemetry_sample_id'])}
+UNION ALL {_repeats('resample_to_grid', 'grid', _SK_TEXT + " || '-' || driver_code || '-' || CAST(grid_index AS VARCHAR)", _SK + ['driver_code', 'grid_index'])}
+UNION ALL {_repeats('delta_to_pole', 'delta', _SK_TEXT + " || '-' || driver_code || '-' || CAST(grid_index AS VARCHAR)", _SK + ['driver_code', 'grid_index'])}
+UNION ALL {_repeats('driver_dimension', 'dim', _SK_TEXT + " || '-' || driver_code", _SK + ['driver_code'])}
+UNION ALL {_repeats('segment_gap_fact', 'fact', 'gap_id', ['gap_id'])}
+),
+counts AS (
+    SELECT 'check_not_null' AS check_name, series, season, round_number, session_name, sum(failing_rows) AS n
+    FROM nn_rows GROUP BY ALL
+    UNION ALL SELECT 'check_unique', series, season, round_number, session_name, count(*) FROM uq_rows GROUP BY ALL
+    UNION ALL SELECT 'check_relationship', series, season, round_number, session_name, count(*)
+    FROM ({_ORPHAN_ROWS}) GROUP BY ALL
+    UNION ALL SELECT 'check_sector_sum', series, season, round_number, session_name, count(*)
+    FROM ({_SECTOR_ROWS}) GROUP BY ALL
+    UNION ALL SELECT 'check_final_delta', series, season, round_number, session_name, count(*)
+    FROM ({_FINISH_ROWS}) GROUP BY ALL
+),
+sessions AS (
+    SELECT DISTINCT series, season, CAST(round AS INTEGER) AS round_number, session AS session_name FROM lap_times
+),
+checks AS (
+    SELECT * FROM (VALUES ('check_not_null'), ('check_unique'), ('check_relationship'), ('check_sector_sum'),
+        ('check_final_delta')) t(check_name)
+)
+SELECT ch.check_name, s.series, s.season, s.round_number, s.session_name,
+    CAST(coalesce(c.n, 0) AS BIGINT) AS failures, coalesce(c.n, 0) = 0 AS passed
+FROM sessions s CROSS JOIN checks ch
+LEFT JOIN counts c ON c.check_name = ch.check_name AND c.series = s.series AND c.season = s.season
+    AND c.round_number = s.round_number AND c.session_name = s.session_name
+"""
