@@ -207,3 +207,11 @@ FROM sessions s CROSS JOIN checks ch
 LEFT JOIN counts c ON c.check_name = ch.check_name AND c.series = s.series AND c.season = s.season
     AND c.round_number = s.round_number AND c.session_name = s.session_name
 """
+
+DRIVER_GAP_REPORT_SQL = f"""
+WITH {FACT_CTE},
+top AS (SELECT driver_code FROM fact GROUP BY driver_code ORDER BY count(*) DESC, driver_code LIMIT 1)
+SELECT series, season, round_number, session_name, driver_code, segment_start_m, delta_change_seconds,
+    cumulative_delta_seconds, min_speed_kph
+FROM fact WHERE driver_code = (SELECT driver_code FROM top)
+"""

@@ -1,5 +1,6 @@
 """DuckDB SQL stating what the trace analytics return, used to test them."""
 
+from lapdelta.plans.gaps_sql import GRID_CTE
 from lapdelta.plans.laps_sql import STAGED_SESSION
 from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE, SAMPLES_CTE
 
@@ -106,3 +107,44 @@ SELECT {STAGED_SESSION}, Driver AS driver_code, CAST(LapNumber AS INTEGER) AS la
     d AS sample_distance_m, t AS sample_time_seconds, v AS speed_kph
 FROM cand WHERE rk = 1
 """
+
+S4 = "series, season, round_number, session_name"
+
+FASTEST_DRIVER_PER_SEGMENT_SQL = f"""
+WITH {GRID_CTE},
+seg AS (SELECT *, CAST(floor(nominal_distance_m / 100.0) * 100 AS INTEGER) AS segment_start_m FROM grid),
+ends AS (SELECT {S4}, segment_start_m, max(grid_index) AS end_index FROM seg GROUP BY ALL),
+bounds AS (
+    SELECT *, coalesce(lag(end_index) OVER (PARTITION BY {S4} ORDER BY segment_start_m), 0) AS start_index
+    FROM ends
+),
+times AS (
+    SELECT b.series, b.season, b.round_number, b.session_name, b.segment_start_m, ge.driver_code,
+        ge.elapsed_seconds_at_grid - gs.elapsed_seconds_at_grid AS segment_seconds
+    FROM bounds b
+    JOIN grid ge ON ge.series = b.series AND ge.season = b.season AND ge.round_number = b.round_number
+        AND ge.session_name = b.session_name AND ge.grid_index = b.end_index
+    JOIN grid gs ON gs.series = b.series AND gs.season = b.season AND gs.round_number = b.round_number
+        AND gs.session_name = b.session_name AND gs.grid_index = b.start_index AND gs.driver_code = ge.driver_code
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY {S4}, segment_start_m ORDER BY segment_seconds, driver_code) AS rk,
+        count(*) OVER (PARTITION BY {S4}, segment_start_m) AS drivers_compared
+    FROM times
+)
+SELECT {S4}, segment_start_m, driver_code, segment_seconds, drivers_compared FROM ranked WHERE rk = 1
+"""
+
+DRIVER_VS_DRIVER_DELTA_SQL = f"""
+WITH {GRID_CTE},
+traced AS (SELECT driver_code, count(*) AS n FROM (SELECT DISTINCT {S4}, driver_code FROM grid) GROUP BY driver_code),
+top AS (SELECT driver_code, row_number() OVER (ORDER BY n DESC, driver_code) AS rk FROM traced),
+a AS (SELECT g.* FROM grid g JOIN top t ON g.driver_code = t.driver_code AND t.rk = 1),
+b AS (SELECT g.* FROM grid g JOIN top t ON g.driver_code = t.driver_code AND t.rk = 2)
+SELECT a.series, a.season, a.round_number, a.session_name, a.driver_code AS driver_a, b.driver_code AS driver_b,
+    a.grid_index, a.nominal_distance_m, a.elapsed_seconds_at_grid AS elapsed_a_seconds,
+    b.elapsed_seconds_at_grid AS elapsed_b_seconds,
+    a.elapsed_seconds_at_grid - b.elapsed_seconds_at_grid AS delta_seconds
+FROM a JOIN b ON a.series = b.series AND a.season = b.season AND a.round_number = b.round_number
+    AND a.session_name = b.session_name AND a.grid_index = b.grid_index
+"""
