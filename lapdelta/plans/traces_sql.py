@@ -2,7 +2,7 @@
 
 from lapdelta.plans.gaps_sql import GRID_CTE
 from lapdelta.plans.laps_sql import STAGED_SESSION
-from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE, SAMPLES_CTE
+from lapdelta.plans.telemetry_sql import BEST_SAMPLES_CTE, LENGTHS_CTE, SAMPLES_CTE
 
 LAP = "series, season, round, session, Driver, LapNumber"
 RAW_ORDER = (
@@ -148,3 +148,71 @@ SELECT a.series, a.season, a.round_number, a.session_name, a.driver_code AS driv
 FROM a JOIN b ON a.series = b.series AND a.season = b.season AND a.round_number = b.round_number
     AND a.session_name = b.session_name AND a.grid_index = b.grid_index
 """
+
+# Every timed lap's trace on the grid, searched directly as for best laps.
+ALL_LAPS_GRID_CTE = f"""
+{BEST_SAMPLES_CTE}, {LENGTHS_CTE},
+timed_samples AS (
+    SELECT DISTINCT t.series, t.season, t.round, t.session, t.Driver, t.LapNumber,
+        t.Distance, t.Time_seconds, t.Speed, t.Throttle, t.Brake, t.nGear, t.RPM, t.DRS
+    FROM car_telemetry t
+    JOIN cur c ON t.series = c.series AND t.season = c.season AND t.round = c.round
+        AND t.session = c.session AND t.Driver = c.Driver AND t.LapNumber = c.LapNumber
+    WHERE c.LapTime_seconds IS NOT NULL AND NOT isnan(c.LapTime_seconds)
+),
+atr AS (
+    SELECT {LAP}, {_nn('Distance')} AS d, {_nn('Time_seconds')} AS t, {_nn('Speed')} AS v,
+        row_number() OVER (PARTITION BY {LAP} ORDER BY {RAW_ORDER}) AS raw_order
+    FROM timed_samples
+),
+alen AS (SELECT *, max(d) OVER (PARTITION BY {LAP}) AS lap_len FROM atr WHERE d IS NOT NULL AND t IS NOT NULL),
+apos AS (
+    SELECT *, d / lap_len AS p, row_number() OVER (PARTITION BY {LAP} ORDER BY raw_order) AS idx
+    FROM alen WHERE lap_len > 0
+),
+anext AS (
+    SELECT *, lead(p) OVER (PARTITION BY {LAP} ORDER BY idx) AS p1, lead(t) OVER (PARTITION BY {LAP} ORDER BY idx) AS t1
+    FROM apos
+),
+apoints AS (SELECT CAST(range AS INTEGER) AS k, CAST(range AS DOUBLE) / CAST(500 AS DOUBLE) AS g FROM range(0, 501)),
+acand AS (
+    SELECT s.*, pt.k, pt.g,
+        row_number() OVER (PARTITION BY s.series, s.season, s.round, s.session, s.Driver, s.LapNumber, pt.k
+            ORDER BY s.p DESC, s.idx DESC) AS rk
+    FROM anext s JOIN apoints pt ON s.p <= pt.g
+),
+aanch AS (
+    SELECT *, CASE WHEN p1 IS NULL THEN t ELSE t + (t1 - t) * ((g - p) / nullif(p1 - p, 0)) END AS e
+    FROM acand WHERE rk = 1
+),
+all_grid AS (
+    SELECT a.series, a.season, CAST(a.round AS INTEGER) AS round_number, a.session AS session_name,
+        a.Driver AS driver_code, CAST(a.LapNumber AS INTEGER) AS lap_number, a.k AS grid_index,
+        a.g AS grid_relative_position, a.g * m.reference_lap_distance_m AS nominal_distance_m,
+        a.v AS speed_kph, a.e AS elapsed_seconds_at_grid
+    FROM aanch a LEFT JOIN means m
+        ON a.series = m.series AND a.season = m.season AND a.round = m.round AND a.session = m.session
+    WHERE a.e IS NOT NULL
+)"""
+
+ALL_LAPS_GRID_SQL = f"WITH {ALL_LAPS_GRID_CTE} SELECT * FROM all_grid"
+
+LAP_DELTA_TO_OWN_BEST_SQL = f"""
+WITH {ALL_LAPS_GRID_CTE},
+best_grid AS (
+    SELECT g.* FROM all_grid g
+    JOIN best b ON g.series = b.series AND g.season = b.season AND g.round_number = CAST(b.round AS INTEGER)
+        AND g.session_name = b.session AND g.driver_code = b.Driver AND g.lap_number = CAST(b.LapNumber AS INTEGER)
+),
+d AS (
+    SELECT g.series, g.season, g.round_number, g.session_name, g.driver_code, g.lap_number, g.grid_index,
+        g.elapsed_seconds_at_grid - bg.elapsed_seconds_at_grid AS delta
+    FROM all_grid g JOIN best_grid bg ON g.series = bg.series AND g.season = bg.season
+        AND g.round_number = bg.round_number AND g.session_name = bg.session_name
+        AND g.driver_code = bg.driver_code AND g.grid_index = bg.grid_index
+)
+SELECT series, season, round_number, session_name, driver_code, lap_number, count(*) AS common_points,
+    arg_max(delta, grid_index) AS finish_delta_seconds, max(delta) AS worst_delta_seconds,
+    CAST(arg_min(grid_index, (-delta, grid_index)) AS INTEGER) AS worst_grid_index
+FROM d GROUP BY series, season, round_number, session_name, driver_code, lap_number
+"""
