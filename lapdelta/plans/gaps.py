@@ -259,8 +259,13 @@ def build_segment_fact(delta: DataFrame, figures: DataFrame, segment_m: int = SE
 def build_gap_tables(
     laps: DataFrame, telemetry: DataFrame, intervals: int = GRID_INTERVALS, segment_m: int = SEGMENT_METRES
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Grid, delta and segment fact of every session, from current laps and raw telemetry."""
-    figures = driver_lap_figures(laps)
+    """Grid, delta and segment fact of every session, from current laps and raw telemetry.
+
+    The per-driver lap figures feed three places (best-lap keys, the pole driver and
+    the fact's lap columns) and hold one row per driver and session, so they are
+    cached once rather than recomputed from the laps for each.
+    """
+    figures = driver_lap_figures(laps).persist()
     samples = distinct_samples(telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
     grid = resample_best_laps(clean_trace(samples), intervals)
     delta = build_delta(grid, session_poles(figures))
