@@ -142,3 +142,38 @@ FROM sessions s LEFT JOIN excluded e
     ON s.series = e.series AND s.season = e.season AND s.round = e.round AND s.session = e.session
 GROUP BY s.series, s.season, s.round, s.session
 """
+
+
+def _current_laps_cte(source: str, prefix: str) -> str:
+    """The current-laps CTE chain over ``source``, with CTE names prefixed by ``prefix``."""
+    return (
+        CURRENT_LAPS_CTE.replace("FROM lap_times", f"FROM {source}")
+        .replace("lap_newest", f"{prefix}_newest")
+        .replace("lap_latest", f"{prefix}_latest")
+        .replace("lap_counted", f"{prefix}_counted")
+        .replace("cur AS", f"{prefix}_cur AS")
+    )
+
+
+_LAP_COLS = [
+    "series", "season", "round", "session", "Driver", "DriverNumber", "Team", "LapNumber", "Stint", "Position",
+    "LapTime_seconds", "Sector1Time_seconds", "Sector2Time_seconds", "Sector3Time_seconds",
+    "LapStartTime_seconds", "LapStartDate", "SpeedI1", "SpeedI2", "SpeedFL", "SpeedST", "Compound", "TyreLife",
+    "FreshTyre", "IsPersonalBest", "IsAccurate", "Deleted", "DeletedReason", "TrackStatus", "ingested_at",
+]
+
+# Landed table before the cut-off (halfway between first and last delivery), the result
+# over all deliveries, and what changed for each key of the result.
+MERGE_LAP_CORRECTIONS_SQL = f"""
+WITH cut AS (SELECT min(ingested_at) + (max(ingested_at) - min(ingested_at)) / 2 AS c FROM lap_times),
+early AS (SELECT * FROM lap_times WHERE ingested_at <= (SELECT c FROM cut)),
+{_current_laps_cte('early', 'before')},
+{_current_laps_cte('lap_times', 'after')}
+SELECT a.*,
+    CASE WHEN b.Driver IS NULL THEN 'inserted'
+         WHEN ({', '.join('a.' + c for c in _LAP_COLS)}) IS NOT DISTINCT FROM ({', '.join('b.' + c for c in _LAP_COLS)})
+             THEN 'unchanged'
+         ELSE 'updated' END AS change_kind
+FROM after_cur a LEFT JOIN before_cur b ON a.series = b.series AND a.season = b.season AND a.round = b.round
+    AND a.session = b.session AND a.Driver = b.Driver AND a.LapNumber = b.LapNumber
+"""

@@ -103,3 +103,11 @@ def test_build_publishes_only_passing_sessions(spark, data_root, folder):
     build.build_gap_marts(spark, root, target).collect()
     if published:
         assert spark.read.parquet(f"{target}/marts/segment_gap_fact").count() == published_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_with_default_cutoff_matches_sql(spark, data_root, folder):
+    from lapdelta.plans.laps_sql import MERGE_LAP_CORRECTIONS_SQL
+
+    root = f"{data_root}/{folder}"
+    assert_same_rows(landing.merge_lap_corrections(spark, root), root, MERGE_LAP_CORRECTIONS_SQL)
