@@ -165,8 +165,8 @@ WHERE f.driver_code IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM dim d WHERE d.series = f.series AND d.season = f.season AND d.round_number = f.round_number
         AND d.session_name = f.session_name AND d.driver_code = f.driver_code)"""
 
-QUALITY_REPORT_SQL = f"""
-WITH {BUILT_CTE}, {FINAL_DELTA_CTE},
+QUALITY_REPORT_CTE = f"""
+{BUILT_CTE}, {FINAL_DELTA_CTE},
 nn_rows AS (
 {_nulls('stage_laps', 'sl', ['lap_id', 'driver_code', 'lap_number', 'season'])}
 UNION ALL {_nulls('stage_telemetry', 'st', ['telemetry_sample_id', 'driver_code', 'distance_m', 'elapsed_seconds'])}
@@ -200,7 +200,9 @@ sessions AS (
 checks AS (
     SELECT * FROM (VALUES ('check_not_null'), ('check_unique'), ('check_relationship'), ('check_sector_sum'),
         ('check_final_delta')) t(check_name)
-)
+)"""
+
+QUALITY_REPORT_SELECT = """
 SELECT ch.check_name, s.series, s.season, s.round_number, s.session_name,
     CAST(coalesce(c.n, 0) AS BIGINT) AS failures, coalesce(c.n, 0) = 0 AS passed
 FROM sessions s CROSS JOIN checks ch
@@ -215,3 +217,25 @@ SELECT series, season, round_number, session_name, driver_code, segment_start_m,
     cumulative_delta_seconds, min_speed_kph
 FROM fact WHERE driver_code = (SELECT driver_code FROM top)
 """
+
+QUALITY_REPORT_SQL = f"WITH {QUALITY_REPORT_CTE} {QUALITY_REPORT_SELECT}"
+
+BUILD_GAP_MARTS_SQL = f"""
+WITH {QUALITY_REPORT_CTE},
+report AS ({QUALITY_REPORT_SELECT}),
+verdict AS (
+    SELECT series, season, round_number, session_name, count(*) FILTER (WHERE NOT passed) AS failed_checks
+    FROM report GROUP BY ALL
+),
+fact_rows AS (SELECT series, season, round_number, session_name, count(*) AS n FROM fact GROUP BY ALL),
+dim_rows AS (SELECT series, season, round_number, session_name, count(*) AS n FROM dim GROUP BY ALL)
+SELECT s.series, s.season, s.round_number, s.session_name, coalesce(f.n, 0) AS fact_rows,
+    coalesce(d.n, 0) AS dimension_rows, v.failed_checks, v.failed_checks = 0 AS published
+FROM sessions s
+LEFT JOIN fact_rows f ON f.series = s.series AND f.season = s.season AND f.round_number = s.round_number
+    AND f.session_name = s.session_name
+LEFT JOIN dim_rows d ON d.series = s.series AND d.season = s.season AND d.round_number = s.round_number
+    AND d.session_name = s.session_name
+JOIN verdict v ON v.series = s.series AND v.season = s.season AND v.round_number = s.round_number
+    AND v.session_name = s.session_name
+"""

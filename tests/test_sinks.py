@@ -111,3 +111,11 @@ def test_merge_with_default_cutoff_matches_sql(spark, data_root, folder):
 
     root = f"{data_root}/{folder}"
     assert_same_rows(landing.merge_lap_corrections(spark, root), root, MERGE_LAP_CORRECTIONS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_build_summary_matches_sql(spark, data_root, folder):
+    from lapdelta.plans.reports_sql import BUILD_GAP_MARTS_SQL
+
+    root = f"{data_root}/{folder}"
+    assert_same_rows(build.build_gap_marts(spark, root), root, BUILD_GAP_MARTS_SQL)
