@@ -183,3 +183,35 @@ SELECT lap_id, series, season, round_number, session_name, driver_code, lap_numb
     a + b + c AS sector_sum_seconds, a + b + c - t AS difference_seconds
 FROM s WHERE t IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND abs(a + b + c - t) > 0.05
 """
+
+THEORETICAL_BEST_LAP_SQL = f"""
+WITH {CURRENT_LAPS_CTE},
+b AS (
+    SELECT {SK}, Driver, min({nn('Sector1Time_seconds')}) AS s1, min({nn('Sector2Time_seconds')}) AS s2,
+        min({nn('Sector3Time_seconds')}) AS s3, min(LapTime_seconds) FILTER (WHERE {TIMED}) AS best
+    FROM cur GROUP BY {SK}, Driver
+)
+SELECT {STAGED_SESSION}, Driver AS driver_code, s1 AS best_sector1_seconds, s2 AS best_sector2_seconds,
+    s3 AS best_sector3_seconds, s1 + s2 + s3 AS theoretical_best_seconds, best AS best_lap_seconds,
+    best - (s1 + s2 + s3) AS time_left_seconds
+FROM b
+"""
+
+TYRE_COMPOUND_PACE_SQL = f"""
+WITH {CURRENT_LAPS_CTE}
+SELECT {STAGED_SESSION}, coalesce(upper(trim(Compound)), 'UNKNOWN') AS compound, count(*) AS legal_laps,
+    min(LapTime_seconds) AS best_lap_seconds, median(LapTime_seconds) AS median_lap_seconds
+FROM cur WHERE {LEGAL}
+GROUP BY {SK}, coalesce(upper(trim(Compound)), 'UNKNOWN')
+"""
+
+TRACK_EVOLUTION_SQL = f"""
+WITH {CURRENT_LAPS_CTE},
+w AS (
+    SELECT *, CAST(floor((LapStartTime_seconds + LapTime_seconds) / 600.0) AS INTEGER) AS window_index
+    FROM cur WHERE {LEGAL} AND {nn('LapStartTime_seconds')} IS NOT NULL
+)
+SELECT {STAGED_SESSION}, window_index * 10 AS window_start_minute, min(LapTime_seconds) AS best_lap_seconds,
+    count(*) AS legal_laps
+FROM w GROUP BY {SK}, window_index
+"""

@@ -216,3 +216,55 @@ SELECT series, season, round_number, session_name, driver_code, lap_number, coun
     CAST(arg_min(grid_index, (-delta, grid_index)) AS INTEGER) AS worst_grid_index
 FROM d GROUP BY series, season, round_number, session_name, driver_code, lap_number
 """
+
+TELEMETRY_SAMPLING_GAPS_SQL = f"""
+WITH {SAMPLES_CTE},
+s AS (
+    SELECT {LAP}, sample_index, {_nn('Distance')} AS d, {_nn('Time_seconds')} AS t FROM numbered
+),
+n AS (
+    SELECT *, lead(t) OVER (PARTITION BY {LAP} ORDER BY sample_index) AS nt,
+        lead(d) OVER (PARTITION BY {LAP} ORDER BY sample_index) AS nd
+    FROM s WHERE d IS NOT NULL AND t IS NOT NULL
+)
+SELECT {STAGED_SESSION}, Driver AS driver_code, CAST(LapNumber AS INTEGER) AS lap_number, t AS gap_start_seconds,
+    nt - t AS gap_seconds, d AS gap_start_distance_m, nd - d AS gap_distance_m
+FROM n WHERE nt - t > 0.5
+"""
+
+TRACE_COVERAGE_CHECK_SQL = f"""
+WITH {BEST_SAMPLES_CTE},
+traced AS (SELECT DISTINCT {LAP} FROM car_telemetry),
+keys AS (SELECT {LAP} FROM cur UNION SELECT {LAP} FROM traced),
+flags AS (
+    SELECT k.*,
+        EXISTS (SELECT 1 FROM traced t WHERE t.series = k.series AND t.season = k.season AND t.round = k.round
+            AND t.session = k.session AND t.Driver = k.Driver AND t.LapNumber = k.LapNumber) AS is_traced,
+        EXISTS (SELECT 1 FROM cur c WHERE c.series = k.series AND c.season = k.season AND c.round = k.round
+            AND c.session = k.session AND c.Driver = k.Driver AND c.LapNumber = k.LapNumber) AS is_lap,
+        EXISTS (SELECT 1 FROM cur c WHERE c.series = k.series AND c.season = k.season AND c.round = k.round
+            AND c.session = k.session AND c.Driver = k.Driver AND c.LapNumber = k.LapNumber
+            AND c.LapTime_seconds IS NOT NULL AND NOT isnan(c.LapTime_seconds)) AS is_timed,
+        EXISTS (SELECT 1 FROM best b WHERE b.series = k.series AND b.season = k.season AND b.round = k.round
+            AND b.session = k.session AND b.Driver = k.Driver AND b.LapNumber = k.LapNumber) AS is_best
+    FROM keys k
+)
+SELECT {STAGED_SESSION},
+    count(*) FILTER (WHERE is_timed AND NOT is_traced) AS timed_laps_without_trace,
+    count(*) FILTER (WHERE is_best AND NOT is_traced) AS best_laps_without_trace,
+    count(*) FILTER (WHERE is_traced AND NOT is_lap) AS traces_without_lap
+FROM flags GROUP BY series, season, round, session
+"""
+
+_SEGMENT_TIMES = FASTEST_DRIVER_PER_SEGMENT_SQL.rsplit("SELECT", 1)[0]
+
+VIRTUAL_BEST_LAP_SQL = f"""{_SEGMENT_TIMES.rstrip()},
+fastest AS (SELECT * FROM ranked WHERE rk = 1),
+vb AS (SELECT {S4}, count(*) AS segments, sum(segment_seconds) AS virtual_best_seconds FROM fastest GROUP BY ALL),
+pt AS (SELECT {STAGED_SESSION}, min(LapTime_seconds) AS pole_lap_time_seconds FROM cur
+       WHERE LapTime_seconds IS NOT NULL AND NOT isnan(LapTime_seconds) GROUP BY series, season, round, session)
+SELECT vb.series, vb.season, vb.round_number, vb.session_name, vb.segments, vb.virtual_best_seconds,
+    pt.pole_lap_time_seconds, pt.pole_lap_time_seconds - vb.virtual_best_seconds AS time_left_seconds
+FROM vb LEFT JOIN pt ON vb.series = pt.series AND vb.season = pt.season AND vb.round_number = pt.round_number
+    AND vb.session_name = pt.session_name
+"""
