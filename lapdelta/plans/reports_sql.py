@@ -239,3 +239,13 @@ LEFT JOIN dim_rows d ON d.series = s.series AND d.season = s.season AND d.round_
 JOIN verdict v ON v.series = s.series AND v.season = s.season AND v.round_number = s.round_number
     AND v.session_name = s.session_name
 """
+
+EXPORT_GAP_CSV_SQL = f"""
+WITH {FACT_CTE}
+SELECT series, season, round_number, session_name, driver_code,
+    CAST(segment_start_m AS VARCHAR) AS segment_start_m, CAST(segment_end_m AS VARCHAR) AS segment_end_m,
+    printf('%.4f', delta_change_seconds) AS delta_change_seconds,
+    printf('%.4f', cumulative_delta_seconds) AS cumulative_delta_seconds,
+    CASE WHEN min_speed_kph IS NULL THEN '' ELSE printf('%.1f', min_speed_kph) END AS min_speed_kph
+FROM fact
+"""
