@@ -268,3 +268,80 @@ SELECT vb.series, vb.season, vb.round_number, vb.session_name, vb.segments, vb.v
 FROM vb LEFT JOIN pt ON vb.series = pt.series AND vb.season = pt.season AND vb.round_number = pt.round_number
     AND vb.session_name = pt.session_name
 """
+
+_POLE_CODE = f"""
+pole_code AS (
+    SELECT {STAGED_SESSION}, Driver AS pole_driver_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY series, season, round, session
+            ORDER BY LapTime_seconds, LapNumber, Driver) AS rk
+        FROM cur WHERE LapTime_seconds IS NOT NULL AND NOT isnan(LapTime_seconds) AND (Deleted IS NULL OR Deleted = 0)
+    ) WHERE rk = 1
+)"""
+
+CORNER_APEX_SPEEDS_SQL = f"""
+WITH {GRID_CTE}, {_POLE_CODE},
+pole_rows AS (
+    SELECT g.* FROM grid g JOIN pole_code p ON g.series = p.series AND g.season = p.season
+        AND g.round_number = p.round_number AND g.session_name = p.session_name AND g.driver_code = p.pole_driver_code
+    WHERE g.speed_kph IS NOT NULL
+),
+local AS (
+    SELECT *, min(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS lm,
+        lag(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index) AS prev
+    FROM pole_rows
+),
+apex AS (
+    SELECT {S4}, CAST(row_number() OVER (PARTITION BY {S4} ORDER BY grid_index) AS INTEGER) AS corner_number,
+        grid_index AS apex_grid_index, nominal_distance_m AS apex_nominal_m
+    FROM local WHERE speed_kph = lm AND (prev IS NULL OR prev > speed_kph)
+),
+per_driver AS (
+    SELECT a.series, a.season, a.round_number, a.session_name, g.driver_code, a.corner_number, a.apex_grid_index,
+        a.apex_nominal_m, min(g.speed_kph) AS apex_speed_kph
+    FROM apex a JOIN grid g ON g.series = a.series AND g.season = a.season AND g.round_number = a.round_number
+        AND g.session_name = a.session_name
+        AND g.grid_index BETWEEN greatest(0, a.apex_grid_index - 10) AND least(500, a.apex_grid_index + 10)
+    GROUP BY ALL HAVING min(g.speed_kph) IS NOT NULL
+),
+with_pole AS (
+    SELECT d.*, pp.apex_speed_kph AS pole_apex_speed_kph
+    FROM per_driver d LEFT JOIN (
+        SELECT d2.* FROM per_driver d2 JOIN pole_code p ON d2.series = p.series AND d2.season = p.season
+            AND d2.round_number = p.round_number AND d2.session_name = p.session_name
+            AND d2.driver_code = p.pole_driver_code
+    ) pp ON pp.series = d.series AND pp.season = d.season AND pp.round_number = d.round_number
+        AND pp.session_name = d.session_name AND pp.corner_number = d.corner_number
+)
+SELECT series, season, round_number, session_name, corner_number, apex_grid_index, apex_nominal_m, driver_code,
+    apex_speed_kph, pole_apex_speed_kph, apex_speed_kph - pole_apex_speed_kph AS speed_delta_kph,
+    CAST(row_number() OVER (PARTITION BY {S4}, corner_number ORDER BY apex_speed_kph DESC, driver_code) AS INTEGER)
+        AS rank
+FROM with_pole
+"""
+
+TEAMMATE_DELTA_SQL = f"""
+WITH {GRID_CTE},
+fig AS (
+    SELECT {STAGED_SESSION}, Driver AS driver_code, upper(trim(min(Team))) AS team
+    FROM cur GROUP BY series, season, round, session, Driver
+    HAVING min(Team) IS NOT NULL AND count(*) FILTER (WHERE LapTime_seconds IS NOT NULL AND NOT isnan(LapTime_seconds)) > 0
+),
+pairs AS (
+    SELECT * FROM (
+        SELECT {S4}, team, driver_code AS driver_a,
+            lead(driver_code) OVER (PARTITION BY {S4}, team ORDER BY driver_code) AS driver_b
+        FROM fig
+    ) WHERE driver_b IS NOT NULL
+),
+j AS (
+    SELECT p.*, a.grid_index, a.elapsed_seconds_at_grid AS ea, b.elapsed_seconds_at_grid AS eb
+    FROM pairs p
+    JOIN grid a ON a.series = p.series AND a.season = p.season AND a.round_number = p.round_number
+        AND a.session_name = p.session_name AND a.driver_code = p.driver_a
+    JOIN grid b ON b.series = p.series AND b.season = p.season AND b.round_number = p.round_number
+        AND b.session_name = p.session_name AND b.driver_code = p.driver_b AND b.grid_index = a.grid_index
+)
+SELECT {S4}, team, driver_a, driver_b, count(*) AS common_points, arg_max(ea - eb, grid_index) AS finish_gap_seconds,
+    avg(CASE WHEN ea < eb THEN 1.0 ELSE 0.0 END) AS share_led_by_a, avg(CASE WHEN eb < ea THEN 1.0 ELSE 0.0 END) AS share_led_by_b
+FROM j GROUP BY {S4}, team, driver_a, driver_b
+"""
