@@ -106,8 +106,8 @@ def build_marts(
     _write(build_quality_report(built, check_results(built)), report_path)
     report = spark.read.option("basePath", report_path).parquet(report_path)
 
-    verdict = report.groupBy(*SESSION).agg(F.count_if(~F.col("passed")).cast("long").alias("failed_checks"))
-    passing = verdict.where(F.col("failed_checks") == 0).select(*SESSION)
+    outcome = report.groupBy(*SESSION).agg(F.count_if(~F.col("passed")).cast("long").alias("failed_checks"))
+    passing = outcome.where(F.col("failed_checks") == 0).select(*SESSION)
     for name in ("segment_gap_fact", "driver_dimension"):
         published = written[name].join(passing, SESSION, "left_semi")
         _write(published, folders.path(f"marts/{name}"))
@@ -118,7 +118,7 @@ def build_marts(
         session_list(raw_laps)
         .join(fact_rows, SESSION, "left")
         .join(dim_rows, SESSION, "left")
-        .join(verdict, SESSION, "left")
+        .join(outcome, SESSION, "left")
         .select(
             *SESSION,
             F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),

@@ -223,7 +223,7 @@ QUALITY_REPORT_SQL = f"WITH {QUALITY_REPORT_CTE} {QUALITY_REPORT_SELECT}"
 BUILD_GAP_MARTS_SQL = f"""
 WITH {QUALITY_REPORT_CTE},
 report AS ({QUALITY_REPORT_SELECT}),
-verdict AS (
+outcome AS (
     SELECT series, season, round_number, session_name, count(*) FILTER (WHERE NOT passed) AS failed_checks
     FROM report GROUP BY ALL
 ),
@@ -236,7 +236,7 @@ LEFT JOIN fact_rows f ON f.series = s.series AND f.season = s.season AND f.round
     AND f.session_name = s.session_name
 LEFT JOIN dim_rows d ON d.series = s.series AND d.season = s.season AND d.round_number = s.round_number
     AND d.session_name = s.session_name
-JOIN verdict v ON v.series = s.series AND v.season = s.season AND v.round_number = s.round_number
+JOIN outcome v ON v.series = s.series AND v.season = s.season AND v.round_number = s.round_number
     AND v.session_name = s.session_name
 """
 

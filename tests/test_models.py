@@ -6,7 +6,7 @@ from lapdelta.plans.models import build_pace_ratings
 
 
 def test_ratings_match_exact_least_squares(spark):
-    # Two components: {A, B, C} linked through sessions s1..s3, and {D, E} in s4.
+    # Made-up best laps. Two components: {A, B, C} linked through s1..s3, and {D, E} in s4.
     board = [
         ("s1", "A", 80.0), ("s1", "B", 80.4), ("s1", "C", 81.0),
         ("s2", "A", 90.0), ("s2", "B", 90.1),

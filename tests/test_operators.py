@@ -1,4 +1,4 @@
-"""Generic operators against brute-force versions on small inputs built here."""
+"""Generic operators against brute-force versions on small inputs built here (all made up)."""
 
 import math
 

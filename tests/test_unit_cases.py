@@ -1,4 +1,7 @@
-"""Lap selection, exclusion and duration cases on small made-up inputs."""
+"""Lap selection, exclusion and duration cases.
+
+Driver codes, lap numbers and times below are made up for the tests.
+"""
 
 import datetime
 

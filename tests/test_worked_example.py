@@ -1,4 +1,8 @@
-"""The hand-worked two-driver example: four grid intervals and 100 m segments."""
+"""The hand-worked two-driver example: four grid intervals and 100 m segments.
+
+The two drivers, their laps and their traces are made up so that every value can be
+worked out by hand.
+"""
 
 import pytest
 
