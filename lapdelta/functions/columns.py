@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapdelta.schemas import SESSION
 
 
 def _col(c: str | Column) -> Column:
@@ -65,5 +64,3 @@ def with_staged_session(df: DataFrame, *rest: str | Column) -> DataFrame:
     """Select the staged session columns followed by ``rest``."""
     return df.select(*staged_session(), *rest)
 
-
-SESSION_COLUMNS = SESSION

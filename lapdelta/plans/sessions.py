@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapdelta.functions.columns import as_int, is_legal, is_timed, nan_to_null, staged_session
 from lapdelta.plans.laps import build_best_lap_times, build_pole_drivers, build_pole_times, current_laps
-from lapdelta.schemas import DRIVER_KEY, DRIVER_KEY_RAW, SESSION, SESSION_RAW
+from lapdelta.schemas import DRIVER_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
 
 
