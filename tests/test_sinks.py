@@ -119,3 +119,30 @@ def test_build_summary_matches_sql(spark, data_root, folder):
 
     root = f"{data_root}/{folder}"
     assert_same_rows(build.build_gap_marts(spark, root), root, BUILD_GAP_MARTS_SQL)
+
+
+def test_resolved_keys_leave_the_quarantine(spark):
+    from datetime import datetime
+
+    from tests.rows import lap_rows
+
+    # Made-up deliveries: two disagreeing copies of one lap, later resolved by a correction.
+    first = lap_rows(
+        spark,
+        [
+            {"Driver": "AAA", "LapNumber": 1.0, "LapTime_seconds": 80.0, "ingested_at": datetime(2025, 3, 15, 12)},
+            {"Driver": "AAA", "LapNumber": 1.0, "LapTime_seconds": 81.0, "ingested_at": datetime(2025, 3, 15, 12)},
+            {"Driver": "BBB", "LapNumber": 1.0, "LapTime_seconds": 82.0, "ingested_at": datetime(2025, 3, 15, 12)},
+        ],
+    )
+    target = landing.LandedLaps(fresh_dir(spark, "test-quarantine"))
+    landing.write_landed_laps(first, target)
+    assert landing.read_quarantine(spark, target).count() == 2
+    assert [r.Driver for r in landing.read_landed(spark, target).collect()] == ["BBB"]
+    late = lap_rows(
+        spark,
+        [{"Driver": "AAA", "LapNumber": 1.0, "LapTime_seconds": 80.5, "Deleted": 1, "ingested_at": datetime(2025, 3, 16)}],
+    )
+    changes = {r.Driver: r.change_kind for r in landing.merge_corrections(spark, target, late).collect()}
+    assert changes == {"AAA": "inserted", "BBB": "unchanged"}
+    assert landing.read_quarantine(spark, target).count() == 0
