@@ -132,6 +132,11 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def deduplicate_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` without later copies of repeated line runs, with ``n_chars`` as it is now."""
+    return delete_repeated_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """All documents without later copies of repeated line runs."""
-    return delete_repeated_lines(spark.read.parquet(f"{root}/documents.parquet"))
+    return deduplicate_lines(spark.read.parquet(f"{root}/documents.parquet"))

@@ -182,6 +182,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     )
 
 
+def keep_first(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component of near-duplicates, with all its columns.
+
+    Rows that repeat a kept ``doc_id`` are the same document and stay with it.
+    """
+    found = near_duplicates(documents, shingle_words, max_bits)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
