@@ -1,13 +1,12 @@
 """The shared folder jobs write intermediate and output tables to.
 
-On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the context's
-checkpoint directory), which every executor can reach. Only a local-mode session
-without that setting gets a fresh folder of its own.
+This is the folder named by ``spark.checkpoint.dir`` (or the context's checkpoint
+directory), which every executor can reach. Where neither is set, it is a folder in the
+session's warehouse, which executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors before running jobs that write"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="lapdelta-"))
-    return sc.getCheckpointDir().rstrip("/")
+    if not root:
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work")
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
