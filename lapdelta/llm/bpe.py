@@ -21,9 +21,8 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,7 +31,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapdelta.llm.units import MEMO_UNITS, UNIT, memo_by_unit
+from lapdelta.llm.units import UNIT
+
+#: Words, pieces and token pairs whose answers a worker remembers.
+MEMO = 1 << 18
 
 #: Stands for the end mark inside the automaton; no byte of a text maps to it.
 END = "\0"
@@ -57,7 +59,7 @@ class PairTable:
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in merges}
         self.made = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
         self.rank = {token: rank for rank, token in self.made.values()}
-        self.compatible = lru_cache(maxsize=MEMO_UNITS)(self._compatible)
+        self.compatible = lru_cache(maxsize=MEMO)(self._compatible)
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether no merge across the border comes before the merges that built the tokens.
@@ -106,8 +108,8 @@ class Codec:
             if number in reachable or len(body) == 1:
                 self.automaton.add_word(body + END * (body != token), (len(body) + (body != token), number))
         self.automaton.make_automaton()
-        self.piece_ids = lru_cache(maxsize=MEMO_UNITS)(self.encode_piece)
-        self.unit_ids = memo_by_unit(self.encode_unit)
+        self.piece_ids = lru_cache(maxsize=MEMO)(self.encode_piece)
+        self.unit_ids = lru_cache(maxsize=MEMO)(self.encode_unit)
 
         texts = [""] * (max(chain(ids.values(), self.special.values())) + 1)
         for token, number in chain(ids.items(), self.special.items()):
@@ -116,7 +118,10 @@ class Codec:
         self.token_bytes = np.frombuffer(b"".join(stored), np.uint8)
         self.token_offset = np.concatenate([[0], np.cumsum([len(x) for x in stored])])
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    # Ids travel as the bytes of 32-bit integers: quick to join, and nothing for Python's
+    # garbage collector to visit among the remembered answers.
+
+    def encode_piece(self, piece: str) -> bytes:
         """Token ids of one lower-cased piece of a word, by longest matches with backtracking."""
         word = piece.encode().decode("latin-1").translate(self.letters) + END
         from_here: list[list[tuple[int, int]]] = [[] for _ in word]
@@ -142,25 +147,25 @@ class Codec:
                 dead[at] = 1
                 tokens.pop()
                 starts.pop()
-        return tuple(tokens)
+        return np.array(tokens, np.int32).tobytes()
 
-    def encode_plain(self, text: str) -> tuple[int, ...]:
+    def encode_plain(self, text: str) -> bytes:
         """Token ids of a text without special strings."""
         # One character at a time: a final capital sigma is lower-cased like any other.
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return tuple(chain.from_iterable(map(self.piece_ids, self.find_pieces.findall(lower))))
+        return b"".join(map(self.piece_ids, self.find_pieces.findall(lower)))
 
-    def encode_unit(self, unit: str) -> tuple[int, ...]:
+    def encode_unit(self, unit: str) -> bytes:
         """Token ids of one word, which may hold special strings."""
-        if not self.find_special or not (found := [*self.find_special.finditer(unit)]):
-            return self.encode_plain(unit)
-        cuts = [(0, 0), *(x.span() for x in found), (len(unit), len(unit))]
-        plain = [self.encode_plain(unit[a[1] : b[0]]) for a, b in pairwise(cuts)]
-        return tuple(chain(plain[0], *((self.special[x[0]], *ids) for x, ids in zip(found, plain[1:], strict=True))))
+        ids, start = [], 0
+        for found in self.find_special.finditer(unit) if self.find_special else ():
+            ids += self.encode_plain(unit[start : found.start()]), np.int32(self.special[found[0]]).tobytes()
+            start = found.end()
+        return b"".join([*ids, self.encode_plain(unit[start:])])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        return np.fromiter(chain.from_iterable(map(self.unit_ids, UNIT.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.unit_ids, UNIT.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of token ids, the tokens joined by spaces."""
@@ -170,7 +175,10 @@ class Codec:
         return self.token_bytes[np.repeat(shift, size) + np.arange(size.sum())][:-1].tobytes()
 
 
-codec: Callable[[str], Codec] = lru_cache(maxsize=2)(Codec)
+@lru_cache(maxsize=2)
+def load_codec(path: str) -> Codec:
+    """The codec of a vocabulary file, kept by each worker."""
+    return Codec(path)
 
 
 def encode_column(text: Column, vocabulary_path: str) -> Column:
@@ -178,7 +186,7 @@ def encode_column(text: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = codec(vocabulary_path).encode
+        encode = load_codec(vocabulary_path).encode
         ids = [encode(x.as_py() or "") for x in texts]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
@@ -191,7 +199,7 @@ def decode_column(ids: Column, vocabulary_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        decode = codec(vocabulary_path).decode
+        decode = load_codec(vocabulary_path).decode
         none = np.zeros(0, np.int32)
         texts = [decode(x.values.to_numpy(zero_copy_only=False) if x.is_valid else none) for x in lists]
         return pa.array(texts, pa.binary()).cast(pa.string())

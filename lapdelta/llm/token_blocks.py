@@ -21,8 +21,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapdelta.llm.units import UNIT, load_tokenizer, memo_by_unit
+from lapdelta.llm.units import unit_memo
 from lapdelta.sources.workspace import fresh_dir
 
 BLOCK = 128
@@ -108,14 +106,6 @@ def unpack_ids(page: dict, n_ids: int) -> np.ndarray:
     return (rest.reshape(len(low), BLOCK) + low[:, None]).astype(np.uint32).ravel()[:n_ids]
 
 
-@lru_cache(maxsize=4)
-def encoder(path: str):
-    """A function from a text to its token ids, kept by each worker."""
-    tokenizer = load_tokenizer(path)
-    unit_ids = memo_by_unit(lambda unit: tuple(tokenizer.encode(unit, add_special_tokens=False).ids))
-    return lambda text: np.fromiter(chain.from_iterable(map(unit_ids, UNIT.findall(text or ""))), np.int32)
-
-
 def write_token_blocks(documents: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
     """Encode every whole text, append ``end_id`` to each, and write the blocks to a new folder ``path``.
 
@@ -125,7 +115,7 @@ def write_token_blocks(documents: DataFrame, tokenizer_path: str, path: str, end
     """
 
     def pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, page = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        shard, page = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []
         held = 0
@@ -135,9 +125,10 @@ def write_token_blocks(documents: DataFrame, tokenizer_path: str, path: str, end
             return pa.RecordBatch.from_pylist([row | pack_ids(np.concatenate(texts))], PAGE_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            encoded = unit_memo(tokenizer_path).encode(x.as_py() or "" for x in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"], encoded, strict=True):
                 doc_ids.append(doc_id.as_py())
-                texts.append(np.append(encode(text.as_py()), np.int32(end_id)))
+                texts.append(np.append(ids, np.int32(end_id)))
                 held += len(texts[-1])
                 if held >= PAGE_TOKENS:
                     yield close()

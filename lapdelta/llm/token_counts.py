@@ -14,13 +14,12 @@ Memory is bounded by one chunk's encoding, not by the document's.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapdelta.llm.units import UNIT, WORD_END, load_tokenizer, memo_by_unit
+from lapdelta.llm.units import WORD_END, load_tokenizer, unit_memo
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
@@ -63,23 +62,15 @@ def count_in_chunks(encode, text: str, chunk: int = CHUNK_CHARS, overlap: int =
     return total + len(left)
 
 
-@lru_cache(maxsize=4)
-def counter(path: str):
-    """A function from a text to its number of tokens, kept by each worker."""
-    tokenizer = load_tokenizer(path)
-    unit_tokens = memo_by_unit(lambda unit: len(tokenizer.encode(unit, add_special_tokens=False)))
+def count_tokens(texts: list[str], tokenizer_path: str) -> list[int]:
+    """Number of tokens of each text."""
+    tokenizer = load_tokenizer(tokenizer_path)
 
     def starts(part: str) -> list[int]:
         return [at for at, _ in tokenizer.encode(part, add_special_tokens=False).offsets]
 
-    def count(text: str | None) -> int:
-        if not text:
-            return 0
-        if len(text) > CHUNK_CHARS:
-            return count_in_chunks(starts, text)
-        return sum(map(unit_tokens, UNIT.findall(text)))
-
-    return count
+    short = unit_memo(tokenizer_path).encode("" if len(x) > CHUNK_CHARS else x for x in texts)
+    return [len(ids) if len(x) <= CHUNK_CHARS else count_in_chunks(starts, x) for x, ids in zip(texts, short, strict=True)]
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -91,8 +82,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        count = counter(tokenizer_path)
-        return pa.array([count(x.as_py()) for x in texts], pa.int64())
+        return pa.array(count_tokens([x.as_py() or "" for x in texts], tokenizer_path), pa.int64())
 
     return counted(text)
 

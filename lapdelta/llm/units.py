@@ -5,15 +5,18 @@ into pieces before merging anything, and no piece starts in one word and ends in
 white space or word after it. So the position where a word ends and white space starts
 is always a piece boundary, whatever surrounds it, and the tokens of a text are the
 tokens of its units in order. Words repeat a lot, so each worker asks the tokenizer once
-for a unit and remembers the answer.
+for a unit and remembers the answer. It asks for many units in one text, which costs a fraction
+of as many calls, and tells their tokens apart by their offsets.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: White space as the tokenizers' patterns see it (the Unicode property White_Space).
@@ -21,11 +24,16 @@ SPACE = "\t-\r \x85\xa0" + "".join(
     map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Whether a unit can follow another in one text: white space, then a word.
+JOINS = re.compile(f"[{SPACE}]+[^{SPACE}]").match
 WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 #: Units remembered per worker, and the longest one worth remembering.
-MEMO_UNITS = 1 << 18
+MEMO_UNITS = 1 << 19
 MEMO_CHARS = 64
+#: Texts cut into units at a time, and units encoded at a time.
+TEXTS_AT_ONCE = 256
+UNITS_AT_ONCE = 4096
 
 
 @lru_cache(maxsize=4)
@@ -37,7 +45,48 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def memo_by_unit[T](encode: Callable[[str], T]) -> Callable[[str], T]:
-    """``encode`` with the answers for short units remembered."""
-    remembered = lru_cache(maxsize=MEMO_UNITS)(encode)
-    return lambda unit: remembered(unit) if len(unit) <= MEMO_CHARS else encode(unit)
+class UnitMemo:
+    """The token ids of units, remembered for units met before.
+
+    Ids are kept as the bytes of 32-bit integers. They are quick to join, and Python's garbage
+    collector does not have to visit them.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = load_tokenizer(path)
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, units: Iterable[str]) -> None:
+        """Remember ``units`` that start with white space and end with a word."""
+        for some in batched(units, UNITS_AT_ONCE):
+            encoded = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            begins = np.cumsum([0, *map(len, some)])
+            cuts = (4 * np.searchsorted([at for at, _ in encoded.offsets], begins)).tolist()
+            ids = np.array(encoded.ids, np.int32).tobytes()
+            for unit, a, b in zip(some, cuts, cuts[1:], strict=False):
+                self.known[unit] = ids[a:b]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text."""
+        for some in batched(texts, TEXTS_AT_ONCE):
+            units = [UNIT.findall(text) for text in some]
+            new = set().union(*units).difference(self.known)
+            alone = {unit for unit in new if len(unit) > MEMO_CHARS or not JOINS(unit)}
+            self.learn(new - alone)
+            for unit in alone:
+                ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
+                self.known[unit] = np.array(ids, np.int32).tobytes()
+            for own in units:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
+            for unit in alone:  # long units would fill the memory
+                if len(unit) > MEMO_CHARS:
+                    del self.known[unit]
+            if len(self.known) > MEMO_UNITS:  # the oldest half goes; frequent units soon return
+                for unit in list(islice(self.known, MEMO_UNITS // 2)):
+                    del self.known[unit]
+
+
+@lru_cache(maxsize=4)
+def unit_memo(path: str) -> UnitMemo:
+    """The memo of a tokenizer file, kept by each worker."""
+    return UnitMemo(path)
