@@ -33,8 +33,8 @@ from lapdelta.plans.laps import (
 )
 from lapdelta.plans.quality import GATING_CHECKS, build_quality_report, check_results
 from lapdelta.plans.telemetry import build_staged_telemetry
-from lapdelta.schemas import SESSION, SESSION_RAW
-from lapdelta.sources.sinks import write_sessions
+from lapdelta.schemas import LAP_COLUMNS, SESSION, SESSION_RAW
+from lapdelta.sources.sinks import folder_exists, read_partitioned, read_sessions, session_keys, write_sessions
 from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import fresh_dir
 
@@ -49,12 +49,10 @@ class BuildFolders:
         return f"{self.root}/{name}"
 
 
-def _write(df: DataFrame, path: str) -> None:
-    write_sessions(df, path, SESSION)
-
-
-def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).option("basePath", path).parquet(path).select(*like.columns)
+def _replace(df: DataFrame, path: str, sessions: DataFrame) -> DataFrame:
+    """Replace ``sessions`` of the table at ``path`` by ``df``, and read only these sessions back."""
+    write_sessions(df, path, SESSION, replaced=sessions)
+    return read_partitioned(df.sparkSession, path, df.schema).join(sessions, SESSION, "left_semi").select(*df.columns)
 
 
 def build_marts(
@@ -68,10 +66,13 @@ def build_marts(
     """
     landed = LandedLaps(folders.path("landed"))
     write_landed_laps(raw_laps, landed)
-    laps = read_landed(spark, landed)
+    raw_sessions = session_keys(raw_laps, SESSION_RAW)
+    sessions = session_keys(session_list(raw_laps), SESSION)
+    laps = read_landed(spark, landed).join(raw_sessions, SESSION_RAW, "left_semi").select(*LAP_COLUMNS)
 
-    write_best_lap_telemetry(laps, raw_telemetry, folders.path("landed/best_lap_telemetry"))
-    traces = read_best_lap_telemetry(spark, folders.path("landed/best_lap_telemetry"))
+    trace_path = folders.path("landed/best_lap_telemetry")
+    write_best_lap_telemetry(laps, raw_telemetry, trace_path, raw_sessions)
+    traces = read_best_lap_telemetry(spark, trace_path).join(raw_sessions, SESSION_RAW, "left_semi")
 
     grid, delta, fact = build_gap_tables(laps, traces.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")))
     tables = {
@@ -85,9 +86,7 @@ def build_marts(
     written = {}
     for name, df in tables.items():
         part = "build" if name in ("segment_gap_fact", "driver_dimension") else "staged"
-        path = folders.path(f"{part}/{name}")
-        _write(df, path)
-        written[name] = _read(spark, path, df)
+        written[name] = _replace(df, folders.path(f"{part}/{name}"), sessions)
 
     built = BuiltTables(
         raw_laps=raw_laps,
@@ -102,15 +101,13 @@ def build_marts(
         best_lap_time=build_best_lap_times(laps),
         pole_time=build_pole_times(laps),
     )
-    report_path = folders.path("reports/quality_report")
-    _write(build_quality_report(built, check_results(built)), report_path)
-    report = spark.read.option("basePath", report_path).parquet(report_path)
+    report = _replace(build_quality_report(built, check_results(built)), folders.path("reports/quality_report"), sessions)
 
     outcome = report.groupBy(*SESSION).agg(F.count_if(~F.col("passed")).cast("long").alias("failed_checks"))
     passing = outcome.where(F.col("failed_checks") == 0).select(*SESSION)
     for name in ("segment_gap_fact", "driver_dimension"):
         published = written[name].join(passing, SESSION, "left_semi")
-        _write(published, folders.path(f"marts/{name}"))
+        write_sessions(published, folders.path(f"marts/{name}"), SESSION, replaced=sessions)
 
     fact_rows = written["segment_gap_fact"].groupBy(*SESSION).agg(F.count("*").alias("fact_rows"))
     dim_rows = written["driver_dimension"].groupBy(*SESSION).agg(F.count("*").alias("dimension_rows"))
@@ -161,14 +158,14 @@ def refresh_stale_sessions(
 
     A per-session record of the newest delivery each build saw is kept in
     ``state/``; it is written only after the session's marts are, so a run stopped at
-    any point redoes unfinished sessions on the next run. Returns the marts' fact.
+    any point redoes unfinished sessions on the next run. Returns the built fact of all
+    sessions; the marts hold those of them that pass every check.
     """
     state_path = folders.path("state")
     seen = latest_deliveries(raw_laps, raw_telemetry).checkpoint()
-    try:
-        state = spark.read.schema(STATE_SCHEMA).option("basePath", state_path).parquet(state_path)
-        state = state.select(*SESSION_RAW, "built_through")
-    except Exception:  # no build has finished yet
+    if folder_exists(spark, state_path):
+        state = read_partitioned(spark, state_path, STATE_SCHEMA)
+    else:  # no build has finished yet
         state = spark.createDataFrame([], STATE_SCHEMA)
     stale = (
         seen.join(state, SESSION_RAW, "left")
@@ -177,7 +174,7 @@ def refresh_stale_sessions(
         .checkpoint()
     )
     if not stale.isEmpty():
-        keys = stale.select(*SESSION_RAW)
+        keys = session_keys(stale, SESSION_RAW)
         build_marts(
             spark,
             raw_laps.join(keys, SESSION_RAW, "left_semi"),
@@ -185,11 +182,10 @@ def refresh_stale_sessions(
             folders,
         )
         write_sessions(stale.withColumnRenamed("seen_through", "built_through"), state_path, SESSION_RAW)
-    return read_marts_fact(spark, folders)
+    return read_built_fact(spark, folders)
 
 
-def read_marts_fact(spark: SparkSession, folders: BuildFolders) -> DataFrame:
-    """The published segment fact of a build folder."""
-    path = folders.path("marts/segment_gap_fact")
-    return spark.read.option("basePath", path).parquet(path).select(*FACT_COLUMNS)
+def read_built_fact(spark: SparkSession, folders: BuildFolders) -> DataFrame:
+    """The segment fact of every session built so far in a build folder."""
+    return read_sessions(spark, folders.path("build/segment_gap_fact"), FACT_COLUMNS)
 

@@ -106,9 +106,9 @@ def build_theoretical_best(laps: DataFrame) -> DataFrame:
         "best_sector1_seconds",
         "best_sector2_seconds",
         "best_sector3_seconds",
-        ideal.alias("theoretical_best_seconds"),
+        ideal.alias("ideal_lap_seconds"),
         "best_lap_seconds",
-        (F.col("best_lap_seconds") - ideal).alias("time_left_seconds"),
+        (F.col("best_lap_seconds") - ideal).alias("potential_gain_seconds"),
     )
 
 
@@ -176,8 +176,9 @@ def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_compound_pace(laps: DataFrame) -> DataFrame:
-    """Per session and tyre compound (upper-cased, trimmed): legal laps, best and median time."""
-    compound = F.coalesce(F.upper(F.trim("Compound")), F.lit("UNKNOWN"))
+    """Per session and tyre compound (upper-cased, trimmed): legal laps, best and median time, drivers."""
+    trimmed = F.upper(F.trim("Compound"))
+    compound = F.when(trimmed != "", trimmed).otherwise("UNKNOWN")
     return (
         legal_laps(laps)
         .withColumn("compound", compound)
@@ -186,8 +187,9 @@ def build_compound_pace(laps: DataFrame) -> DataFrame:
             F.count("*").alias("legal_laps"),
             F.min("LapTime_seconds").alias("best_lap_seconds"),
             F.median("LapTime_seconds").alias("median_lap_seconds"),
+            F.count_distinct("Driver").alias("drivers"),
         )
-        .select(*staged_session(), "compound", "legal_laps", "best_lap_seconds", "median_lap_seconds")
+        .select(*staged_session(), "compound", "legal_laps", "best_lap_seconds", "median_lap_seconds", "drivers")
     )
 
 
@@ -199,22 +201,22 @@ def tyre_compound_pace(spark: SparkSession, root: str) -> DataFrame:
 def build_track_evolution(laps: DataFrame, window_minutes: int = 10) -> DataFrame:
     """Best legal lap per session and ``window_minutes`` window of the session clock.
 
-    A lap belongs to the window in which it ends (lap start plus lap time).
+    A lap belongs to the window in which it starts.
     """
-    ends = F.col("LapStartTime_seconds") + F.col("LapTime_seconds")
     width = float(window_minutes * 60)
-    bucket = F.floor(ends / F.lit(width)).cast("int")
+    bucket = F.floor(F.col("LapStartTime_seconds") / F.lit(width)).cast("int")
     return (
         legal_laps(laps)
         .where(nan_to_null("LapStartTime_seconds").isNotNull())
         .withColumn("window_index", bucket)
         .groupBy(*SESSION_RAW, "window_index")
-        .agg(F.min("LapTime_seconds").alias("best_lap_seconds"), F.count("*").alias("legal_laps"))
+        .agg(F.count("*").alias("legal_laps"), F.min(F.struct("LapTime_seconds", "Driver")).alias("_best"))
         .select(
             *staged_session(),
-            (F.col("window_index") * F.lit(window_minutes)).alias("window_start_minute"),
-            "best_lap_seconds",
+            "window_index",
             "legal_laps",
+            F.col("_best.LapTime_seconds").alias("best_lap_seconds"),
+            F.col("_best.Driver").alias("best_driver_code"),
         )
     )
 

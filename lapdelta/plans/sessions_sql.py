@@ -192,26 +192,27 @@ b AS (
     FROM cur GROUP BY {SK}, Driver
 )
 SELECT {STAGED_SESSION}, Driver AS driver_code, s1 AS best_sector1_seconds, s2 AS best_sector2_seconds,
-    s3 AS best_sector3_seconds, s1 + s2 + s3 AS theoretical_best_seconds, best AS best_lap_seconds,
-    best - (s1 + s2 + s3) AS time_left_seconds
+    s3 AS best_sector3_seconds, s1 + s2 + s3 AS ideal_lap_seconds, best AS best_lap_seconds,
+    best - (s1 + s2 + s3) AS potential_gain_seconds
 FROM b
 """
 
 TYRE_COMPOUND_PACE_SQL = f"""
 WITH {CURRENT_LAPS_CTE}
-SELECT {STAGED_SESSION}, coalesce(upper(trim(Compound)), 'UNKNOWN') AS compound, count(*) AS legal_laps,
-    min(LapTime_seconds) AS best_lap_seconds, median(LapTime_seconds) AS median_lap_seconds
+SELECT {STAGED_SESSION}, coalesce(nullif(upper(trim(Compound)), ''), 'UNKNOWN') AS compound, count(*) AS legal_laps,
+    min(LapTime_seconds) AS best_lap_seconds, median(LapTime_seconds) AS median_lap_seconds,
+    count(DISTINCT Driver) AS drivers
 FROM cur WHERE {LEGAL}
-GROUP BY {SK}, coalesce(upper(trim(Compound)), 'UNKNOWN')
+GROUP BY {SK}, coalesce(nullif(upper(trim(Compound)), ''), 'UNKNOWN')
 """
 
 TRACK_EVOLUTION_SQL = f"""
 WITH {CURRENT_LAPS_CTE},
 w AS (
-    SELECT *, CAST(floor((LapStartTime_seconds + LapTime_seconds) / 600.0) AS INTEGER) AS window_index
+    SELECT *, CAST(floor(LapStartTime_seconds / 600.0) AS INTEGER) AS window_index
     FROM cur WHERE {LEGAL} AND {nn('LapStartTime_seconds')} IS NOT NULL
 )
-SELECT {STAGED_SESSION}, window_index * 10 AS window_start_minute, min(LapTime_seconds) AS best_lap_seconds,
-    count(*) AS legal_laps
+SELECT {STAGED_SESSION}, window_index, count(*) AS legal_laps, min(LapTime_seconds) AS best_lap_seconds,
+    first(Driver ORDER BY LapTime_seconds, Driver) AS best_driver_code
 FROM w GROUP BY {SK}, window_index
 """

@@ -23,7 +23,7 @@ from lapdelta.plans.telemetry import (
     build_mean_lap_lengths,
     cleaned_samples,
 )
-from lapdelta.schemas import DRIVER_KEY, LAP_KEY_RAW, SESSION
+from lapdelta.schemas import DRIVER_KEY, LAP_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
 
 DRS_OPEN_CODES = [10, 12, 14]
@@ -348,14 +348,17 @@ def build_virtual_best(grid: DataFrame, pole_times: DataFrame) -> DataFrame:
     """Per session, the sum of the fastest segment times against the pole time."""
     fastest = build_fastest_per_segment(grid)
     total = fastest.groupBy(*SESSION).agg(
-        F.sum("segment_seconds").alias("virtual_best_seconds"), F.count("*").alias("segments")
+        F.sum("segment_seconds").alias("virtual_best_seconds"),
+        F.count("*").alias("segments"),
+        F.count_distinct("driver_code").alias("distinct_leaders"),
     )
     return total.join(pole_times, SESSION, "left").select(
         *SESSION,
-        "segments",
         "virtual_best_seconds",
+        "segments",
+        "distinct_leaders",
         "pole_lap_time_seconds",
-        (F.col("pole_lap_time_seconds") - F.col("virtual_best_seconds")).alias("time_left_seconds"),
+        (F.col("pole_lap_time_seconds") - F.col("virtual_best_seconds")).alias("potential_gain_seconds"),
     )
 
 
@@ -380,11 +383,12 @@ def build_trace_coverage(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     return (
         allkeys.groupBy("series", "season", "round", "session")
         .agg(
+            F.count_if("_timed").alias("timed_laps"),
             F.count_if(F.col("_timed") & F.col("_traced").isNull()).alias("timed_laps_without_trace"),
             F.count_if(F.col("_best") & F.col("_traced").isNull()).alias("best_laps_without_trace"),
-            F.count_if(F.col("_traced") & F.col("_lap").isNull()).alias("traces_without_lap"),
+            F.count_if(F.col("_traced") & F.col("_lap").isNull()).alias("orphan_traces"),
         )
-        .select(*staged_session(), "timed_laps_without_trace", "best_laps_without_trace", "traces_without_lap")
+        .select(*staged_session(), "timed_laps", "timed_laps_without_trace", "best_laps_without_trace", "orphan_traces")
     )
 
 
@@ -402,15 +406,13 @@ def build_sampling_gaps(samples: DataFrame, threshold_s: float = DROPOUT_SECONDS
     w = Window.partitionBy(*LAP_KEY_RAW).orderBy("sample_index")
     return (
         samples.withColumn("_next_t", F.lead("Time_seconds").over(w))
-        .withColumn("_next_d", F.lead("Distance").over(w))
         .where((F.col("_next_t") - F.col("Time_seconds")) > threshold_s)
         .select(
             *_driver_out(),
             as_int("LapNumber").alias("lap_number"),
             F.col("Time_seconds").alias("gap_start_seconds"),
             (F.col("_next_t") - F.col("Time_seconds")).alias("gap_seconds"),
-            F.col("Distance").alias("gap_start_distance_m"),
-            (F.col("_next_d") - F.col("Distance")).alias("gap_distance_m"),
+            F.col("Distance").alias("gap_start_m"),
         )
     )
 
@@ -500,25 +502,22 @@ def corner_apex_speeds(spark: SparkSession, root: str) -> DataFrame:
     return build_corner_apex_speeds(grid, session_poles(figures))
 
 
-def teammate_pairs(figures: DataFrame) -> DataFrame:
-    """Teammates of each session, each driver paired with the next driver of the team by code.
+def teammate_pairs(laps: DataFrame) -> DataFrame:
+    """Every pair of teammates of each session, the smaller driver code first.
 
-    Team text is compared trimmed and upper-cased, since the feed pads and re-cases it.
-    Pairing consecutive drivers (not every pair) gives the one pair of a two-car team
-    and a chain for a team listed with more drivers.
+    Team text is compared trimmed and upper-cased, since the feed pads and re-cases it. A
+    driver with several teams in a session has the smallest. A team's drivers in one
+    session are few, which bounds the pairs.
     """
-    w = Window.partitionBy(*SESSION, "team").orderBy("driver_code")
-    return (
-        figures.where(F.col("team").isNotNull() & F.col("best_lap_number").isNotNull())
-        .select(*staged_session(), F.col("Driver").alias("driver_code"), F.upper(F.trim("team")).alias("team"))
-        .withColumn("driver_b", F.lead("driver_code").over(w))
-        .where(F.col("driver_b").isNotNull())
-        .select(*SESSION, "team", F.col("driver_code").alias("driver_a"), "driver_b")
-    )
+    team = F.upper(F.trim("Team"))
+    own = laps.where(team != "").groupBy(*SESSION_RAW, "Driver").agg(F.min(team).alias("team"))
+    a = own.select(*staged_session(), "team", F.col("Driver").alias("driver_a"))
+    b = own.select(*staged_session(), "team", F.col("Driver").alias("driver_b"))
+    return a.join(b, [*SESSION, "team"]).where("driver_a < driver_b")
 
 
 def build_teammate_delta(grid: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Finish gap between teammates' best-lap traces and the share of the lap each led."""
+    """Finish gap between teammates' best-lap traces, and at how many common points the first led."""
     elapsed = F.col("elapsed_seconds_at_grid")
     a = grid.select(*SESSION, F.col("driver_code").alias("driver_a"), "grid_index", elapsed.alias("_ea"))
     b = grid.select(*SESSION, F.col("driver_code").alias("driver_b"), "grid_index", elapsed.alias("_eb"))
@@ -526,8 +525,7 @@ def build_teammate_delta(grid: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.groupBy(*SESSION, "team", "driver_a", "driver_b").agg(
         F.count("*").alias("common_points"),
         F.max_by(F.col("_ea") - F.col("_eb"), "grid_index").alias("finish_gap_seconds"),
-        F.avg((F.col("_ea") < F.col("_eb")).cast("double")).alias("share_led_by_a"),
-        F.avg((F.col("_eb") < F.col("_ea")).cast("double")).alias("share_led_by_b"),
+        F.count_if(F.col("_ea") < F.col("_eb")).alias("points_a_ahead"),
     )
 
 
@@ -535,5 +533,4 @@ def teammate_delta(spark: SparkSession, root: str) -> DataFrame:
     """For every pair of teammates in a session, the finish gap and how much of the lap each led."""
     t = RawTables(spark, root)
     laps = current_laps(t.laps())
-    figures = driver_lap_figures(laps)
-    return build_teammate_delta(build_grid(laps, t.telemetry()), teammate_pairs(figures))
+    return build_teammate_delta(build_grid(laps, t.telemetry()), teammate_pairs(laps))

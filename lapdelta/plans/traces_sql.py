@@ -228,7 +228,7 @@ n AS (
     FROM s WHERE d IS NOT NULL AND t IS NOT NULL
 )
 SELECT {STAGED_SESSION}, Driver AS driver_code, CAST(LapNumber AS INTEGER) AS lap_number, t AS gap_start_seconds,
-    nt - t AS gap_seconds, d AS gap_start_distance_m, nd - d AS gap_distance_m
+    nt - t AS gap_seconds, d AS gap_start_m
 FROM n WHERE nt - t > 0.5
 """
 
@@ -250,9 +250,10 @@ flags AS (
     FROM keys k
 )
 SELECT {STAGED_SESSION},
+    count(*) FILTER (WHERE is_timed) AS timed_laps,
     count(*) FILTER (WHERE is_timed AND NOT is_traced) AS timed_laps_without_trace,
     count(*) FILTER (WHERE is_best AND NOT is_traced) AS best_laps_without_trace,
-    count(*) FILTER (WHERE is_traced AND NOT is_lap) AS traces_without_lap
+    count(*) FILTER (WHERE is_traced AND NOT is_lap) AS orphan_traces
 FROM flags GROUP BY series, season, round, session
 """
 
@@ -260,11 +261,13 @@ _SEGMENT_TIMES = FASTEST_DRIVER_PER_SEGMENT_SQL.rsplit("SELECT", 1)[0]
 
 VIRTUAL_BEST_LAP_SQL = f"""{_SEGMENT_TIMES.rstrip()},
 fastest AS (SELECT * FROM ranked WHERE rk = 1),
-vb AS (SELECT {S4}, count(*) AS segments, sum(segment_seconds) AS virtual_best_seconds FROM fastest GROUP BY ALL),
+vb AS (SELECT {S4}, count(*) AS segments,
+    count(DISTINCT driver_code) AS distinct_leaders, sum(segment_seconds) AS virtual_best_seconds FROM fastest GROUP BY ALL),
 pt AS (SELECT {STAGED_SESSION}, min(LapTime_seconds) AS pole_lap_time_seconds FROM cur
        WHERE LapTime_seconds IS NOT NULL AND NOT isnan(LapTime_seconds) GROUP BY series, season, round, session)
-SELECT vb.series, vb.season, vb.round_number, vb.session_name, vb.segments, vb.virtual_best_seconds,
-    pt.pole_lap_time_seconds, pt.pole_lap_time_seconds - vb.virtual_best_seconds AS time_left_seconds
+SELECT vb.series, vb.season, vb.round_number, vb.session_name, vb.virtual_best_seconds, vb.segments,
+    vb.distinct_leaders, pt.pole_lap_time_seconds,
+    pt.pole_lap_time_seconds - vb.virtual_best_seconds AS potential_gain_seconds
 FROM vb LEFT JOIN pt ON vb.series = pt.series AND vb.season = pt.season AND vb.round_number = pt.round_number
     AND vb.session_name = pt.session_name
 """
@@ -322,16 +325,12 @@ FROM with_pole
 TEAMMATE_DELTA_SQL = f"""
 WITH {GRID_CTE},
 fig AS (
-    SELECT {STAGED_SESSION}, Driver AS driver_code, upper(trim(min(Team))) AS team
-    FROM cur GROUP BY series, season, round, session, Driver
-    HAVING min(Team) IS NOT NULL AND count(*) FILTER (WHERE LapTime_seconds IS NOT NULL AND NOT isnan(LapTime_seconds)) > 0
+    SELECT {STAGED_SESSION}, Driver AS driver_code, min(upper(trim(Team))) AS team
+    FROM cur WHERE trim(Team) <> '' GROUP BY series, season, round, session, Driver
 ),
 pairs AS (
-    SELECT * FROM (
-        SELECT {S4}, team, driver_code AS driver_a,
-            lead(driver_code) OVER (PARTITION BY {S4}, team ORDER BY driver_code) AS driver_b
-        FROM fig
-    ) WHERE driver_b IS NOT NULL
+    SELECT a.*, a.driver_code AS driver_a, b.driver_code AS driver_b
+    FROM fig a JOIN fig b USING ({S4}, team) WHERE a.driver_code < b.driver_code
 ),
 j AS (
     SELECT p.*, a.grid_index, a.elapsed_seconds_at_grid AS ea, b.elapsed_seconds_at_grid AS eb
@@ -342,6 +341,6 @@ j AS (
         AND b.session_name = p.session_name AND b.driver_code = p.driver_b AND b.grid_index = a.grid_index
 )
 SELECT {S4}, team, driver_a, driver_b, count(*) AS common_points, arg_max(ea - eb, grid_index) AS finish_gap_seconds,
-    avg(CASE WHEN ea < eb THEN 1.0 ELSE 0.0 END) AS share_led_by_a, avg(CASE WHEN eb < ea THEN 1.0 ELSE 0.0 END) AS share_led_by_b
+    count(*) FILTER (WHERE ea < eb) AS points_a_ahead
 FROM j GROUP BY {S4}, team, driver_a, driver_b
 """

@@ -4,25 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapdelta.sources.workspace import stash
+
+#: Set in the one row that marks a replaced session; readers leave such rows out.
+REPLACED = "_replaced"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def session_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct sessions of ``rows``, written once and read through a filter.
+
+    Spark skips the partitions of a table that a join with these keys cannot reach only when
+    the keys come through a filter, which is why there is one that all of them pass.
+    """
+    keys = rows.select(*columns).distinct().withColumn("_wanted", F.lit(1))
+    return stash(keys, "session-keys").where("_wanted = 1").select(*columns)
+
 
 def write_sessions(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str],
     sort_cols: Sequence[str] = (),
+    replaced: DataFrame | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
+    ``replaced`` lists more partitions to replace. One that receives no rows of ``df`` is left
+    with a single marker row, so its earlier rows are gone too.
+
     Dynamic partition overwrite keeps every other session's folder untouched, so a
     rerun of the same input rewrites the same partitions with the same rows. Rows are
     clustered by partition and sorted within it, giving one ordered file per session.
     """
-    out = df.repartition(*partition_cols)
-    if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    if replaced is None:
+        out = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+    else:
+        markers = replaced.select(*partition_cols).distinct().withColumn(REPLACED, F.lit(True))
+        marked = df.unionByName(markers, allowMissingColumns=True).repartition(*partition_cols)
+        # The marker comes first, and goes when a row follows it. The window leaves the rows sorted.
+        order = Window.partitionBy(*partition_cols).orderBy(F.desc_nulls_last(REPLACED), *sort_cols)
+        followed = marked.withColumn("_followed", F.lead(F.lit(True)).over(order))
+        out = followed.where(F.col(REPLACED).isNull() | F.col("_followed").isNull()).drop("_followed")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,5 +72,12 @@ def read_partitioned(
     Partition values come from the folder names and are typed by ``schema``, so a
     round written as ``round=01`` stays the text ``01``.
     """
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    marked = T.StructType([*schema.fields, T.StructField(REPLACED, T.BooleanType())])
+    df = spark.read.schema(marked).option("basePath", path).parquet(path).where(F.col(REPLACED).isNull())
     return df.select(*(columns or schema.fieldNames()))
+
+
+def read_sessions(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of a table whose sessions were written with a list of replaced ones."""
+    table = spark.read.option("basePath", path).parquet(path)
+    return table.where(F.col(REPLACED).isNull()).select(*columns)
