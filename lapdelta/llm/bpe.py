@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from lapdelta.llm.units import UNIT
 
 #: Words, pieces and token pairs whose answers a worker remembers.
-MEMO = 1 << 18
+MEMO = 1 << 19
 
 #: Stands for the end mark inside the automaton; no byte of a text maps to it.
 END = "\0"
@@ -125,10 +125,9 @@ class Codec:
         """Token ids of one lower-cased piece of a word, by longest matches with backtracking."""
         word = piece.encode().decode("latin-1").translate(self.letters) + END
         from_here: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, (size, token) in self.automaton.iter(word):
-            from_here[last - size + 1].append((size, token))
-        for matches in from_here:
-            matches.sort()  # the longest is taken first, from the end
+        for last, match in self.automaton.iter(word):
+            from_here[last - match[0] + 1].append(match)
+        # Matches are found in the order of their ends, so the longest from a position is its last.
 
         tokens: list[int] = []
         starts = [0]
