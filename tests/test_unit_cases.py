@@ -1,43 +1,41 @@
-"""Lap selection, exclusion and duration cases.
+"""Lap selection over random laps of several sessions, the compared driver, and durations.
 
-Driver codes, lap numbers and times below are made up for the tests.
+All laps are made up for the tests.
 """
 
 import datetime
+import math
+import random
 
 from lapdelta.functions.durations import durations_to_seconds
-from lapdelta.plans.laps import best_laps, build_drivers_without_timed_lap, build_excluded_drivers, current_laps
 from lapdelta.plans.gaps import driver_lap_figures, session_poles
+from lapdelta.plans.laps import best_laps, build_excluded_drivers, current_laps
 from tests.rows import lap_rows
 
 
-def _laps(spark, rows):
-    return lap_rows(spark, [{"Driver": d, "LapNumber": float(n), "LapTime_seconds": t} for d, n, t in rows])
-
-
-def test_one_best_lap_per_driver(spark):
-    best = best_laps(current_laps(_laps(spark, [("VER", 1, 90.0), ("VER", 2, 88.0), ("NOR", 1, 89.0)]))).collect()
-    assert sorted((r.Driver, r.LapNumber) for r in best) == [("NOR", 1.0), ("VER", 2.0)]
-
-
-def test_untimed_laps_are_ignored(spark):
-    best = best_laps(current_laps(_laps(spark, [("VER", 1, 90.0), ("VER", 2, None), ("VER", 3, float("nan"))]))).collect()
-    assert [(r.Driver, r.LapNumber) for r in best] == [("VER", 1.0)]
-
-
-def test_tied_best_lap_takes_lower_lap_number(spark):
-    best = best_laps(current_laps(_laps(spark, [("VER", 3, 88.0), ("VER", 2, 88.0)]))).collect()
-    assert [r.LapNumber for r in best] == [2.0]
-
-
-def test_excluded_drivers(spark):
-    raw = _laps(spark, [("VER", 1, 90.0), ("BEA", 1, None), ("ALB", 1, None)])
-    out = build_excluded_drivers(current_laps(raw), raw).collect()
-    assert [(r.excluded_drivers, r.excluded_count) for r in out] == [("ALB, BEA", 2)]
-    raw = _laps(spark, [("VER", 1, 90.0), ("NOR", 1, 91.0)])
-    assert build_drivers_without_timed_lap(current_laps(raw)).count() == 0
-    out = build_excluded_drivers(current_laps(raw), raw).collect()
-    assert [(r.excluded_drivers, r.excluded_count) for r in out] == [("", 0)]
+def test_best_laps_and_excluded_drivers_of_random_sessions(spark):
+    """Few different times make many ties; null and NaN times are no timed laps."""
+    draw = random.Random(8)
+    rows = [
+        {"round": r, "Driver": d, "LapNumber": float(n), "LapTime_seconds": draw.choice([None, float("nan"), 70.5, 71.0]), "Deleted": n % 2}
+        for r in ("03", "04", "05")
+        for d in ("PAA", "PBB", "PCC", "PDD", "PEE")
+        for n in range(1, draw.choice([2, 3, 5]))
+    ]
+    best, without = {}, {r: set() for r in ("03", "04", "05")}
+    for row in rows:
+        without[row["round"]].add(row["Driver"])
+    for row in rows:
+        if row["LapTime_seconds"] is not None and not math.isnan(row["LapTime_seconds"]):
+            key = row["round"], row["Driver"]
+            best[key] = min(best.get(key, (99.0, 0.0)), (row["LapTime_seconds"], row["LapNumber"]))
+            without[row["round"]].discard(row["Driver"])
+    raw = lap_rows(spark, rows)
+    laps = current_laps(raw)
+    assert {(r["round"], r.Driver): (r.LapTime_seconds, r.LapNumber) for r in best_laps(laps).collect()} == best
+    excluded = {r.round_number: r.excluded_drivers for r in build_excluded_drivers(laps, raw).collect()}
+    assert excluded == {int(r): ", ".join(sorted(drivers)) for r, drivers in without.items()}
+    assert any(without.values())
 
 
 def test_pole_driver_skips_deleted_laps(spark):
@@ -55,12 +53,7 @@ def test_pole_driver_skips_deleted_laps(spark):
 
 
 def test_durations_become_seconds(spark):
-    df = spark.createDataFrame(
-        [("VER", datetime.timedelta(minutes=1, seconds=30.5), 318.0)],
-        "Driver string, LapTime interval day to second, Speed double",
-    )
-    out = durations_to_seconds(df)
-    assert out.columns == ["Driver", "Speed", "LapTime_seconds"]
-    assert out.first().LapTime_seconds == 90.5
-    plain = spark.createDataFrame([("VER", 318.0)], "Driver string, Speed double")
-    assert durations_to_seconds(plain).collect() == plain.collect()
+    rows = [(datetime.timedelta(hours=1, milliseconds=250), "a"), (None, "b")]
+    found = durations_to_seconds(spark.createDataFrame(rows, "LapStartTime interval day to second, Compound string"))
+    assert found.columns == ["Compound", "LapStartTime_seconds"]
+    assert [tuple(r) for r in found.collect()] == [("a", 3600.25), ("b", None)]
