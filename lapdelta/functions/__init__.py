@@ -7,7 +7,6 @@ from lapdelta.functions.columns import (
     natural_key,
     nan_to_null,
     staged_session,
-    with_staged_session,
 )
 from lapdelta.functions.formatting import fixed_decimals
 
@@ -19,5 +18,4 @@ __all__ = [
     "natural_key",
     "nan_to_null",
     "staged_session",
-    "with_staged_session",
 ]

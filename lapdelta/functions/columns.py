@@ -58,9 +58,3 @@ def staged_session() -> list[Column]:
         F.col("round").cast("int").alias("round_number"),
         F.col("session").alias("session_name"),
     ]
-
-
-def with_staged_session(df: DataFrame, *rest: str | Column) -> DataFrame:
-    """Select the staged session columns followed by ``rest``."""
-    return df.select(*staged_session(), *rest)
-

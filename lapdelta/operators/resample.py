@@ -51,9 +51,6 @@ class GridAxis:
         return F.ceil(pos / F.lit(float(self.step)))
 
 
-RELATIVE_GRID = GridAxis(per_unit=500.0)
-
-
 def asof_on_grid(
     samples: DataFrame,
     group: Sequence[str],
