@@ -28,12 +28,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapdelta.llm.units import UNIT
-
-#: Words, pieces and token pairs whose answers a worker remembers.
+#: Pieces, and token pairs, whose answers a worker remembers.
 MEMO = 1 << 19
 
 #: Stands for the end mark inside the automaton; no byte of a text maps to it.
@@ -102,14 +100,21 @@ class Codec:
         merges = [tuple(x) if isinstance(x, list) else tuple(x.split(" ")) for x in model["merges"]]
         self.pairs = PairTable(merges, ids)
         reachable = {*self.pairs.rank}
-        self.automaton = ahocorasick.Automaton()
+        spelled = {}
         for token, number in ids.items():
             body = token.removesuffix(suffix) if token != suffix else token
             if number in reachable or len(body) == 1:
-                self.automaton.add_word(body + END * (body != token), (len(body) + (body != token), number))
+                spelled[body + END * (body != token)] = number
+        self.automaton = ahocorasick.Automaton()
+        #: For each token, the length and id of the longest other token that it starts with.
+        self.shorter: dict[int, tuple[int, int] | None] = {}
+        for spelling, number in spelled.items():
+            self.automaton.add_word(spelling, (len(spelling), number))
+            sizes = (n for n in range(len(spelling) - 1, 0, -1) if spelling[:n] in spelled)
+            size = next(sizes, 0)
+            self.shorter[number] = (size, spelled[spelling[:size]]) if size else None
         self.automaton.make_automaton()
         self.piece_ids = lru_cache(maxsize=MEMO)(self.encode_piece)
-        self.unit_ids = lru_cache(maxsize=MEMO)(self.encode_unit)
 
         texts = [""] * (max(chain(ids.values(), self.special.values())) + 1)
         for token, number in chain(ids.items(), self.special.items()):
@@ -124,28 +129,29 @@ class Codec:
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one lower-cased piece of a word, by longest matches with backtracking."""
         word = piece.encode().decode("latin-1").translate(self.letters) + END
-        from_here: list[list[tuple[int, int]]] = [[] for _ in word]
+        # Matches are found in the order of their ends, so the last from a position is its longest.
+        longest: list[tuple[int, int] | None] = [None] * (len(word) + 1)
         for last, match in self.automaton.iter(word):
-            from_here[last - match[0] + 1].append(match)
-        # Matches are found in the order of their ends, so the longest from a position is its last.
+            longest[last - match[0] + 1] = match
 
+        compatible, shorter = self.pairs.compatible, self.shorter
         tokens: list[int] = []
-        starts = [0]
+        starts: list[int] = []
         dead = bytearray(len(word) + 1)
-        while starts[-1] < len(word):
-            at = starts[-1]
-            while from_here[at]:
-                size, token = from_here[at].pop()
-                if not dead[at + size] and (not tokens or self.pairs.compatible(tokens[-1], token)):
-                    tokens.append(token)
-                    starts.append(at + size)
-                    break
-            else:
-                if not tokens:
-                    raise ValueError(f"the vocabulary cannot spell {piece!r}")
+        at, match = 0, longest[0]
+        while at < len(word):
+            while match and (dead[at + match[0]] or (tokens and not compatible(tokens[-1], match[1]))):
+                match = shorter[match[1]]
+            if match:
+                tokens.append(match[1])
+                starts.append(at)
+                at += match[0]
+                match = longest[at]
+            elif tokens:
                 dead[at] = 1
-                tokens.pop()
-                starts.pop()
+                at, match = starts.pop(), shorter[tokens.pop()]
+            else:
+                raise ValueError(f"the vocabulary cannot spell {piece!r}")
         return np.array(tokens, np.int32).tobytes()
 
     def encode_plain(self, text: str) -> bytes:
@@ -154,17 +160,13 @@ class Codec:
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return b"".join(map(self.piece_ids, self.find_pieces.findall(lower)))
 
-    def encode_unit(self, unit: str) -> bytes:
-        """Token ids of one word, which may hold special strings."""
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a whole text, which may hold special strings."""
         ids, start = [], 0
-        for found in self.find_special.finditer(unit) if self.find_special else ():
-            ids += self.encode_plain(unit[start : found.start()]), np.int32(self.special[found[0]]).tobytes()
+        for found in self.find_special.finditer(text) if self.find_special else ():
+            ids += self.encode_plain(text[start : found.start()]), np.int32(self.special[found[0]]).tobytes()
             start = found.end()
-        return b"".join([*ids, self.encode_plain(unit[start:])])
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.unit_ids, UNIT.findall(text))), np.int32)
+        return np.frombuffer(b"".join([*ids, self.encode_plain(text[start:])]), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of token ids, the tokens joined by spaces."""
@@ -180,30 +182,18 @@ def load_codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_column(text: Column, vocabulary_path: str) -> Column:
-    """Token ids of a text column; null and empty texts have none."""
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encode = load_codec(vocabulary_path).encode
-        ids = [encode(x.as_py() or "") for x in texts]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-
-    return encoded(text)
-
+def encode_texts(texts: pa.Array, codec: Codec) -> pa.ListArray:
+    """Token ids of each text; null and empty texts have none."""
+    ids = [codec.encode(x.as_py() or "") for x in texts]
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
-def decode_column(ids: Column, vocabulary_path: str) -> Column:
-    """Text of a column of token ids; a null list decodes like an empty one."""
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        decode = load_codec(vocabulary_path).decode
-        none = np.zeros(0, np.int32)
-        texts = [decode(x.values.to_numpy(zero_copy_only=False) if x.is_valid else none) for x in lists]
-        return pa.array(texts, pa.binary()).cast(pa.string())
-
-    return decoded(ids)
+def decode_lists(lists: pa.ListArray, codec: Codec) -> pa.Array:
+    """Text of each list of token ids; a null list decodes like an empty one."""
+    none = np.zeros(0, np.int32)
+    texts = [codec.decode(x.values.to_numpy(zero_copy_only=False) if x.is_valid else none) for x in lists]
+    return pa.array(texts, pa.binary()).cast(pa.string())
 
 
 def encode_and_decode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -212,8 +202,15 @@ def encode_and_decode(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     Null texts count as empty. Repeated rows and ids keep their own rows, an empty table
     gives an empty result, and columns besides ``doc_id`` and ``text`` are not read.
     """
-    encoded = documents.select("doc_id", encode_column(F.col("text"), vocabulary_path).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(F.col("ids"), vocabulary_path))
+
+    # One function for both: Spark would encode again to feed a separate decoder.
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = load_codec(vocabulary_path)
+        ids = encode_texts(texts, codec)
+        return pa.StructArray.from_arrays([ids, decode_lists(ids, codec)], ["ids", "decoded"])
+
+    return documents.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 def bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
