@@ -11,6 +11,7 @@ of as many calls, and tells their tokens apart by their offsets.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -23,18 +24,26 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0" + "".join(
     map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Whether a unit can follow another in one text: white space, then a word.
-JOINS = re.compile(f"[{SPACE}]+[^{SPACE}]").match
+#: Letters that stay single letters in lower case, and punctuation that no special string ends with.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = "!#$%&*,.:;?"
+UNIT = re.compile(
+    f"[{SPACE}]*[{LETTERS}]++(?=[{MARKS}]*+(?:[{SPACE}]|\\Z))|[{MARKS}]++(?=[{SPACE}]|\\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+)
+#: A space and a word of letters: one piece for every supported tokenizer.
+PLAIN = re.compile(f" [{LETTERS}]+").fullmatch
 WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 #: Units remembered per worker, and the longest one worth remembering.
-MEMO_UNITS = 1 << 19
+MEMO_UNITS = 1 << 20
 MEMO_CHARS = 64
 #: Texts cut into units at a time, and units encoded at a time.
 TEXTS_AT_ONCE = 256
 UNITS_AT_ONCE = 4096
 
+# Spark runs a worker per core already.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
@@ -55,23 +64,30 @@ class UnitMemo:
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
         self.known: dict[str, bytes] = {}
+        # Vocabularies mark either the last token of a word or the space before its first one.
+        self.word_end = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self.marked[number] = token.endswith(self.word_end) if self.word_end else token.startswith("Ġ")
 
     def learn(self, units: Iterable[str]) -> None:
-        """Remember ``units`` that start with white space and end with a word."""
+        """Remember ``units`` that are a space and a word of letters each."""
         for some in batched(units, UNITS_AT_ONCE):
-            encoded = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            begins = np.cumsum([0, *map(len, some)])
-            cuts = (4 * np.searchsorted([at for at, _ in encoded.offsets], begins)).tolist()
-            ids = np.array(encoded.ids, np.int32).tobytes()
-            for unit, a, b in zip(some, cuts, cuts[1:], strict=False):
-                self.known[unit] = ids[a:b]
+            encoded = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, np.int32)
+            marks = np.flatnonzero(self.marked[ids])
+            cuts = (4 * (np.append(0, marks + 1) if self.word_end else np.append(marks, len(ids)))).tolist()
+            stored = ids.tobytes()
+            for unit, a, b in zip(some, cuts[:-1], cuts[1:], strict=True):
+                self.known[unit] = stored[a:b]
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         for some in batched(texts, TEXTS_AT_ONCE):
             units = [UNIT.findall(text) for text in some]
             new = set().union(*units).difference(self.known)
-            alone = {unit for unit in new if len(unit) > MEMO_CHARS or not JOINS(unit)}
+            alone = {unit for unit in new if len(unit) > MEMO_CHARS or not PLAIN(unit)}
             self.learn(new - alone)
             for unit in alone:
                 ids = self.tokenizer.encode(unit, add_special_tokens=False).ids

@@ -18,7 +18,7 @@ from lapdelta.llm import bpe, packing, quality, token_blocks, token_counts
 from lapdelta.llm.units import load_tokenizer, unit_memo
 
 PIECES = ["abc", "The", "rrrr", " ", "  ", "\n", "\t", "é", "É", "<|endoftext|>", "<|", "'s", "12", "!", "\x1c", "ß", "Σ", "x" * 70]
-PIECES += [chr(0x3000), chr(0x301), chr(0x65E5), chr(0x1F600)]
+PIECES += [chr(0x3000), chr(0x301), chr(0x65E5), chr(0x1F600), ",", "...", "İ", " né", "|>"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 ODD_ROWS = [
     (1, "The race is on. The race was on!", "a"), (2, None, "b"), (3, "", None), (4, " \n\t ", "c"), (5, "same", "d"), (5, "same", "d"),
