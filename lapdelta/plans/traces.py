@@ -423,6 +423,7 @@ def telemetry_sampling_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 APEX_HALF_WINDOW = 10
+APEX_DROP_KPH = 15.0
 
 
 def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int = APEX_HALF_WINDOW) -> DataFrame:
@@ -430,7 +431,8 @@ def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int
 
     Corners are taken from the compared (pole) driver's best lap: a grid point whose
     speed is the least within ``half_window`` points either side, the first of a flat
-    minimum. Every driver's least speed within that same window of grid points is
+    minimum. Within the window the speed must fall by ``APEX_DROP_KPH`` before the point and
+    recover as much after it, so the ends of the lap are no corners. Every driver's least speed within that same window of grid points is
     then compared with the pole driver's, and drivers are ranked per corner (highest
     apex speed first). The window is expanded into its grid indexes and equi-joined,
     so no range join is needed.
@@ -443,9 +445,14 @@ def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int
         pole_rows.where(F.col("speed_kph").isNotNull())
         .withColumn("_local_min", F.min("speed_kph").over(near))
         .withColumn("_prev", F.lag("speed_kph").over(along))
+        .withColumn("_before", F.max("speed_kph").over(along.rowsBetween(-half_window, -1)))
+        .withColumn("_after", F.max("speed_kph").over(along.rowsBetween(1, half_window)))
         .where(
             (F.col("speed_kph") == F.col("_local_min"))
-            & (F.col("_prev").isNull() | (F.col("_prev") > F.col("speed_kph")))
+            & (F.least("_before", "_after") - F.col("speed_kph") >= APEX_DROP_KPH)
+            & F.col("_before").isNotNull()
+            & F.col("_after").isNotNull()
+            & (F.col("_prev") > F.col("speed_kph"))
         )
         .withColumn("corner_number", F.row_number().over(by_session).cast("int"))
         .select(
@@ -459,8 +466,8 @@ def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int
         "grid_index",
         F.explode(
             F.sequence(
-                F.greatest(F.lit(0), F.col("apex_grid_index") - half_window),
-                F.least(F.lit(500), F.col("apex_grid_index") + half_window),
+                F.col("apex_grid_index") - half_window,
+                F.col("apex_grid_index") + half_window,
             )
         ),
     )

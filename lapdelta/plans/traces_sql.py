@@ -290,20 +290,22 @@ pole_rows AS (
 ),
 local AS (
     SELECT *, min(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS lm,
-        lag(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index) AS prev
+        lag(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index) AS prev,
+        max(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS before,
+        max(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING) AS after
     FROM pole_rows
 ),
 apex AS (
     SELECT {S4}, CAST(row_number() OVER (PARTITION BY {S4} ORDER BY grid_index) AS INTEGER) AS corner_number,
         grid_index AS apex_grid_index, nominal_distance_m AS apex_nominal_m
-    FROM local WHERE speed_kph = lm AND (prev IS NULL OR prev > speed_kph)
+    FROM local WHERE speed_kph = lm AND prev > speed_kph AND before - speed_kph >= 15 AND after - speed_kph >= 15
 ),
 per_driver AS (
     SELECT a.series, a.season, a.round_number, a.session_name, g.driver_code, a.corner_number, a.apex_grid_index,
         a.apex_nominal_m, min(g.speed_kph) AS apex_speed_kph
     FROM apex a JOIN grid g ON g.series = a.series AND g.season = a.season AND g.round_number = a.round_number
         AND g.session_name = a.session_name
-        AND g.grid_index BETWEEN greatest(0, a.apex_grid_index - 10) AND least(500, a.apex_grid_index + 10)
+        AND g.grid_index BETWEEN a.apex_grid_index - 10 AND a.apex_grid_index + 10
     GROUP BY ALL HAVING min(g.speed_kph) IS NOT NULL
 ),
 with_pole AS (

@@ -1,8 +1,12 @@
-"""Pace ratings against an exact least-squares solve on a small made-up board."""
+"""Ratings against an exact least-squares solve; planted styles, slow laps and corners are found.
+
+All rows are made up for the tests.
+"""
 
 import numpy as np
 
-from lapdelta.plans.models import build_pace_ratings
+from lapdelta.plans.models import build_lap_time_model, build_pace_ratings, build_style_clusters
+from lapdelta.plans.traces import build_corner_apex_speeds
 
 
 def test_ratings_match_exact_least_squares(spark):
@@ -35,3 +39,54 @@ def test_ratings_match_exact_least_squares(spark):
         for d in comp:
             assert abs(got[d][1] - (r[d] - mean)) < 1e-6
     assert got["B"][0] == 3 and got["E"][0] == 1
+
+
+SESSION_COLUMNS = "series string, season int, round_number int, session_name string"
+RAW_SESSION = "series string, season string, round string, session string"
+
+
+def test_styles_follow_where_time_is_lost(spark):
+    # E* lose their time early in the lap, L* late, P nothing. The sizes of the gaps differ widely.
+    sizes = {"E1": 0.4, "E2": 0.5, "E3": 0.6, "L1": 0.4, "L2": 0.5, "L3": 0.6, "P": 0.0}
+    rows = [
+        ("X", 2025, 1, "Q", d, i, size / 50 if (i <= 50) == (d[0] == "E") and (i <= 50 or i > 450) else 0.0)
+        for d, size in sizes.items()
+        for i in range(1, 501)
+    ]
+    delta = spark.createDataFrame(rows, f"{SESSION_COLUMNS}, driver_code string, grid_index int, delta_change_seconds double")
+    catalog = spark.createDataFrame([("X", "2025", "1", "Q", 7)], f"{RAW_SESSION}, circuit_id int")
+    got = {r.driver_code: r.style_cluster for r in build_style_clusters(delta, catalog).collect()}
+    assert got.keys() == sizes.keys()
+    assert got["E1"] == got["E2"] == got["E3"] != got["L1"] == got["L2"] == got["L3"]
+
+
+def test_slow_lap_is_flagged(spark):
+    rows = [
+        ("X", "2025", "1", "Q", d, float(n), 80.0 + pace + 0.01 * (n % 3) + 9.0 * ((d, n) == ("B", 7)), 0, "SOFT", float(n), 60.0 * n)
+        for d, pace in (("A", 0.0), ("B", 0.5), ("C", 1.0))
+        for n in range(1, 21)
+    ]
+    laps = spark.createDataFrame(
+        rows,
+        f"{RAW_SESSION}, Driver string, LapNumber double, LapTime_seconds double, Deleted int, Compound string, "
+        "TyreLife double, LapStartTime_seconds double",
+    )
+    catalog = spark.createDataFrame([("X", "2025", "1", "Q", 7)], f"{RAW_SESSION}, circuit_id int")
+    flagged = build_lap_time_model(laps, catalog).where("is_outlier").collect()
+    assert [(r.driver_code, r.lap_number) for r in flagged] == [("B", 7)]
+
+
+def test_corners_are_where_speed_falls_and_recovers(spark):
+    # Corners at 100 and 300, a lift of 5 km/h at 200, and slow ends of the lap.
+    def speed(i):
+        return 300.0 - max(0, 100 - 10 * abs(i - 100), 150 - 15 * abs(i - 300), 5 - abs(i - 200), 50 - i, i - 450)
+
+    rows = [("X", 2025, 1, "Q", d, i, 10.0 * i, speed(i) - slower) for d, slower in (("A", 0), ("B", 4)) for i in range(501)]
+    grid = spark.createDataFrame(
+        rows, f"{SESSION_COLUMNS}, driver_code string, grid_index int, nominal_distance_m double, speed_kph double"
+    )
+    poles = spark.createDataFrame([("X", 2025, 1, "Q", "A")], f"{SESSION_COLUMNS}, pole_driver_code string")
+    got = build_corner_apex_speeds(grid, poles).orderBy("corner_number", "rank").collect()
+    assert [(r.apex_grid_index, r.driver_code, r.apex_speed_kph, r.speed_delta_kph) for r in got] == [
+        (100, "A", 200.0, 0.0), (100, "B", 196.0, -4.0), (300, "A", 150.0, 0.0), (300, "B", 146.0, -4.0),
+    ]
