@@ -7,7 +7,9 @@ exchange that brings each lap's samples together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapdelta.functions.columns import as_int, is_timed, staged_session
@@ -426,13 +428,21 @@ APEX_HALF_WINDOW = 10
 APEX_DROP_KPH = 15.0
 
 
+def _highest_until(speeds: Column, stop: Callable[[Column], Column]) -> Column:
+    """Highest of ``speeds`` after the last one that meets ``stop``; null when none follows it."""
+    return F.aggregate(speeds, F.lit(None).cast("double"), lambda top, speed: F.when(~stop(speed), F.greatest(top, speed)))
+
+
 def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int = APEX_HALF_WINDOW) -> DataFrame:
     """Minimum speed of every driver around each corner apex of the session.
 
     Corners are taken from the compared (pole) driver's best lap: a grid point whose
-    speed is the least within ``half_window`` points either side, the first of a flat
-    minimum. Within the window the speed must fall by ``APEX_DROP_KPH`` before the point and
-    recover as much after it, so the ends of the lap are no corners. Every driver's least speed within that same window of grid points is
+    speed is the least within ``half_window`` points either side. The speed must fall by
+    ``APEX_DROP_KPH`` before the point and recover as much after it, measured from the
+    highest speed between the point and the next lower one on that side, or the lap's
+    end. Braking and exit may so be of any length, and the ends of the lap are no
+    corners. Of equally slow points without such a rise between them, the first counts.
+    Every driver's least speed within that same window of grid points is
     then compared with the pole driver's, and drivers are ranked per corner (highest
     apex speed first). The window is expanded into its grid indexes and equi-joined,
     so no range join is needed.
@@ -440,20 +450,20 @@ def build_corner_apex_speeds(grid: DataFrame, poles: DataFrame, half_window: int
     pole_rows = grid.join(poles.withColumnRenamed("pole_driver_code", "driver_code"), DRIVER_KEY, "left_semi")
     along = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
     near = along.rowsBetween(-half_window, half_window)
+    whole_lap = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_session = Window.partitionBy(*SESSION).orderBy("grid_index")
+    speed, at = F.col("speed_kph"), F.col("_at")
+    earlier = F.slice("_lap", F.lit(1), at - 1)
+    later = F.reverse(F.slice("_lap", at + 1, F.size("_lap")))
     apexes = (
         pole_rows.where(F.col("speed_kph").isNotNull())
         .withColumn("_local_min", F.min("speed_kph").over(near))
-        .withColumn("_prev", F.lag("speed_kph").over(along))
-        .withColumn("_before", F.max("speed_kph").over(along.rowsBetween(-half_window, -1)))
-        .withColumn("_after", F.max("speed_kph").over(along.rowsBetween(1, half_window)))
-        .where(
-            (F.col("speed_kph") == F.col("_local_min"))
-            & (F.least("_before", "_after") - F.col("speed_kph") >= APEX_DROP_KPH)
-            & F.col("_before").isNotNull()
-            & F.col("_after").isNotNull()
-            & (F.col("_prev") > F.col("speed_kph"))
-        )
+        .withColumn("_at", F.row_number().over(along))
+        .withColumn("_lap", F.collect_list("speed_kph").over(whole_lap))
+        .where(speed == F.col("_local_min"))
+        .withColumn("_before", _highest_until(earlier, lambda other: other <= speed))
+        .withColumn("_after", _highest_until(later, lambda other: other < speed))
+        .where((F.col("_before") - speed >= APEX_DROP_KPH) & (F.col("_after") - speed >= APEX_DROP_KPH))
         .withColumn("corner_number", F.row_number().over(by_session).cast("int"))
         .select(
             *SESSION,

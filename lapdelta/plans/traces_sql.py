@@ -289,16 +289,31 @@ pole_rows AS (
     WHERE g.speed_kph IS NOT NULL
 ),
 local AS (
-    SELECT *, min(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS lm,
-        lag(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index) AS prev,
-        max(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS before,
-        max(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING) AS after
+    SELECT *, min(speed_kph) OVER (PARTITION BY {S4} ORDER BY grid_index ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS lm
     FROM pole_rows
 ),
+minima AS (
+    SELECT {S4}, grid_index, nominal_distance_m, speed_kph FROM local WHERE speed_kph = lm
+),
+bounds AS (
+    SELECT m.*, max(o.grid_index) FILTER (WHERE o.grid_index < m.grid_index AND o.speed_kph <= m.speed_kph) AS lower_before,
+        min(o.grid_index) FILTER (WHERE o.grid_index > m.grid_index AND o.speed_kph < m.speed_kph) AS lower_after
+    FROM minima m JOIN pole_rows o ON o.series = m.series AND o.season = m.season AND o.round_number = m.round_number
+        AND o.session_name = m.session_name
+    GROUP BY ALL
+),
+peaks AS (
+    SELECT b.*,
+        max(o.speed_kph) FILTER (WHERE o.grid_index < b.grid_index AND o.grid_index > coalesce(lower_before, -1)) AS before,
+        max(o.speed_kph) FILTER (WHERE o.grid_index > b.grid_index AND o.grid_index < coalesce(lower_after, 1000000)) AS after
+    FROM bounds b JOIN pole_rows o ON o.series = b.series AND o.season = b.season AND o.round_number = b.round_number
+        AND o.session_name = b.session_name
+    GROUP BY ALL
+),
 apex AS (
     SELECT {S4}, CAST(row_number() OVER (PARTITION BY {S4} ORDER BY grid_index) AS INTEGER) AS corner_number,
         grid_index AS apex_grid_index, nominal_distance_m AS apex_nominal_m
-    FROM local WHERE speed_kph = lm AND prev > speed_kph AND before - speed_kph >= 15 AND after - speed_kph >= 15
+    FROM peaks WHERE before - speed_kph >= 15 AND after - speed_kph >= 15
 ),
 per_driver AS (
     SELECT a.series, a.season, a.round_number, a.session_name, g.driver_code, a.corner_number, a.apex_grid_index,
