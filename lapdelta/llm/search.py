@@ -34,6 +34,8 @@ LENGTH_PERCENT = 50
 #: Most documents and words of an index block, on average.
 BLOCK_DOCUMENTS = 512
 BLOCK_WORDS = 500_000
+#: Texts whose terms are held at a time.
+COUNTED_ROWS = 256
 #: Most queries that are searched at a time, on average.
 QUERY_GROUP = 512
 
@@ -55,7 +57,7 @@ def count_terms(rows: DataFrame, key: str) -> DataFrame:
     """``key``, number of terms ``n``, distinct ``terms`` and their occurrences ``tfs``, for every row's ``text``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, COUNTED_ROWS) for batch in batches for at in range(0, len(batch), COUNTED_ROWS)):
             counted = [Counter(terms_of(x.as_py())) for x in batch["text"]]
             ends = np.cumsum([0, *map(len, counted)])
             terms = pa.array([term for x in counted for term in x], pa.binary())
