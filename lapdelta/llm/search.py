@@ -113,7 +113,8 @@ def build_index(documents: DataFrame) -> LexicalIndex:
     counted = counted.withColumn("m", F.lit(100 - LENGTH_PERCENT) + relative)
 
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_WORDS)).alias("parts")
-    dealt = counted.join(counted.groupBy("m").agg(parts), "m").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+    # Each stratum needs documents of another length, so `d` documents have fewer than 10 * sqrt(d) + 1 strata.
+    dealt = counted.join(F.broadcast(counted.groupBy("m").agg(parts)), "m").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
     blocks = dealt.select("key", "m", "part", "terms", "tfs").groupBy("m", "part").applyInArrow(_posting_lists, INDEX_FIELDS)
     return LexicalIndex(stash(blocks, "lexical-index"), total["documents"])
 
