@@ -201,7 +201,9 @@ def search(index: LexicalIndex, queries: DataFrame, top: int = TOP) -> DataFrame
 
     groups = -(-weighed.select("item_id").distinct().count() // QUERY_GROUP)
     item = T.StructField("item_id", queries.schema["item_id"].dataType)
-    found = spark.createDataFrame([], T.StructType([item, T.StructField("document", T.LongType()), T.StructField("score", T.LongType())]))
+    schema = "rank int, document bigint, score bigint"
+    found = spark.createDataFrame([], schema).select(F.lit(None).cast(item.dataType).alias("item_id"), "*")
+    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "document")
     for group in range(groups):
         wanted: dict = {}
         for row in weighed.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group).collect():
@@ -209,10 +211,9 @@ def search(index: LexicalIndex, queries: DataFrame, top: int = TOP) -> DataFrame
         if wanted:
             ids = spark.createDataFrame(list(enumerate(wanted)), T.StructType([T.StructField("query", T.IntegerType()), item]))
             hits = index.blocks.mapInArrow(_visit(list(wanted.values()), top), "query int, document bigint, score bigint")
-            found = found.unionByName(hits.join(F.broadcast(ids), "query").drop("query"))
-    ranked = Window.partitionBy("item_id").orderBy(F.desc("score"), "document")
-    best = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
-    return best.select("item_id", "rank", F.nullif("document", F.lit(NO_ID)).alias("doc_id"), "score")
+            best = hits.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
+            found = found.unionByName(best.join(F.broadcast(ids), "query").drop("query"))
+    return found.select("item_id", "rank", F.nullif("document", F.lit(NO_ID)).alias("doc_id"), "score")
 
 
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
