@@ -22,7 +22,7 @@ from lapdelta.plans.laps import (
     build_staged_laps,
     current_laps,
 )
-from lapdelta.plans.telemetry import build_staged_telemetry, clean_trace, distinct_samples
+from lapdelta.plans.telemetry import build_staged_telemetry, distinct_samples
 from lapdelta.schemas import LAP_KEY_RAW
 from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import stash
@@ -62,7 +62,7 @@ def build_tables(
     if materialize:
         laps, figures = laps.persist(), figures.persist()
     samples = distinct_samples(raw_telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
-    grid = keep(resample_best_laps(clean_trace(samples)), "built-grid")
+    grid = keep(resample_best_laps(samples), "built-grid")
     delta = keep(build_delta(grid, session_poles(figures)), "built-delta")
     return BuiltTables(
         raw_laps=raw_laps,

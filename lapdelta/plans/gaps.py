@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lapdelta.functions.columns import is_legal, is_timed, natural_key, staged_session
 from lapdelta.operators.resample import resample_on_grid
 from lapdelta.plans.laps import current_laps
-from lapdelta.plans.telemetry import TRACE_ORDER, clean_trace, distinct_samples
+from lapdelta.plans.telemetry import TRACE_ORDER, distinct_samples, measured_traces
 from lapdelta.schemas import DRIVER_KEY, DRIVER_KEY_RAW, LAP_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
 
@@ -122,22 +122,24 @@ def session_poles(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("is_compared")).select(*staged_session(), F.col("Driver").alias("pole_driver_code"))
 
 
-def resample_best_laps(traces: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
-    """Cleaned best-lap traces on the relative grid, exchanged once on the session.
+def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
+    """Distinct best-lap samples on the relative grid, exchanged once on the session.
 
-    ``nominal_distance_m`` is the grid position times the mean measured lap length of
-    the session's traced drivers, each weighted once; the mean is a window over the
-    session on the grid rows themselves, summed through a fixed-scale decimal so it
-    does not depend on the order partial sums arrive in.
+    ``nominal_distance_m`` is the grid position times the session's mean measured lap length,
+    each driver weighted once. Drivers whose traces reach no grid point count too. Each trace
+    therefore sends one row with its length along with its grid rows, and the mean is a window over the
+    session. It is summed through a fixed-scale decimal so it does not depend on the order
+    partial sums arrive in.
     """
     grid = resample_on_grid(
-        traces,
+        measured_traces(samples),
         group=LAP_KEY_RAW,
         order=TRACE_ORDER,
         distance="Distance",
         time="Time_seconds",
-        carry=["Speed"],
+        carry=["Speed", "measured_m"],
         intervals=intervals,
+        trace_rows=True,
     ).select(
         *staged_session(),
         F.col("Driver").alias("driver_code"),
@@ -145,20 +147,14 @@ def resample_best_laps(traces: DataFrame, intervals: int = GRID_INTERVALS) -> Da
         "grid_relative_position",
         F.col("Speed").alias("speed_kph"),
         F.col("elapsed_at_grid").alias("elapsed_seconds_at_grid"),
-        "trace_length",
+        F.when(F.col("grid_index").isNull(), F.col("measured_m").cast("decimal(38,9)")).alias("_length"),
     )
-    by_driver = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
     by_session = Window.partitionBy(*SESSION)
-    first = F.row_number().over(by_driver) == 1
+    mean_length = F.sum("_length").over(by_session).cast("double") / F.count("_length").over(by_session).cast("double")
     return (
         grid.repartition(*SESSION)
-        .withColumn("_first", first)
-        .withColumn(
-            "_mean_length",
-            F.sum(F.when(F.col("_first"), F.col("trace_length").cast("decimal(38,9)"))).over(by_session).cast("double")
-            / F.count(F.when(F.col("_first"), F.lit(1))).over(by_session).cast("double"),
-        )
-        .withColumn("nominal_distance_m", F.col("grid_relative_position") * F.col("_mean_length"))
+        .withColumn("nominal_distance_m", F.col("grid_relative_position") * mean_length)
+        .where(F.col("grid_index").isNotNull())
         .select(*GRID_COLUMNS)
     )
 
@@ -167,7 +163,7 @@ def build_grid(laps: DataFrame, telemetry: DataFrame, intervals: int = GRID_INTE
     """Every driver's best-lap trace on the common relative grid."""
     keys = best_lap_keys(driver_lap_figures(laps))
     samples = distinct_samples(telemetry.join(keys, LAP_KEY_RAW, "left_semi"))
-    return resample_best_laps(clean_trace(samples), intervals)
+    return resample_best_laps(samples, intervals)
 
 
 def resample_to_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +263,7 @@ def build_gap_tables(
     """
     figures = driver_lap_figures(laps).persist()
     samples = distinct_samples(telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
-    grid = resample_best_laps(clean_trace(samples), intervals)
+    grid = resample_best_laps(samples, intervals)
     delta = build_delta(grid, session_poles(figures))
     return grid, delta, build_segment_fact(delta, figures, segment_m)
 

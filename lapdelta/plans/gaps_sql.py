@@ -36,7 +36,8 @@ tr_next AS (
 means AS (
     SELECT series, season, round, session,
         CAST(sum(CAST(lap_len AS DECIMAL(38, 9))) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS reference_lap_distance_m
-    FROM (SELECT DISTINCT series, season, round, session, Driver, lap_len FROM tr_len WHERE lap_len > 0)
+    FROM (SELECT series, season, round, session, Driver, max(d) AS lap_len FROM tr GROUP BY ALL)
+    WHERE lap_len IS NOT NULL
     GROUP BY series, season, round, session
 ),
 points AS (SELECT CAST(range AS INTEGER) AS k, CAST(range AS DOUBLE) / CAST(500 AS DOUBLE) AS g FROM range(0, 501)),

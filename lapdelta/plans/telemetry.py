@@ -107,12 +107,29 @@ def best_lap_traces(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     return clean_trace(best_lap_samples(laps, telemetry))
 
 
-def build_lap_lengths(best_samples: DataFrame) -> DataFrame:
-    """Greatest non-NaN distance of each driver's best-lap trace."""
+def measured_traces(samples: DataFrame) -> DataFrame:
+    """Cleaned traces with ``measured_m``, the greatest distance over all of a trace's samples.
+
+    A trace's first sample always stays, so that its length is known even if nothing else of it is
+    usable. Where that sample isn't clean, it has no distance.
+    """
+    measured = samples.withColumn("measured_m", F.max(nan_to_null("Distance")).over(Window.partitionBy(*LAP_KEY_RAW)))
+    for c in ("Distance", "Time_seconds", "Speed"):
+        measured = measured.withColumn(c, nan_to_null(c))
+    clean = F.col("Distance").isNotNull() & F.col("Time_seconds").isNotNull()
+    return measured.where(clean | (F.col("sample_index") == 1)).withColumn("Distance", F.when(clean, F.col("Distance")))
+
+
+def build_lap_lengths(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Greatest non-NaN distance of each driver's best-lap trace.
+
+    Resent samples don't change a maximum, so samples are aggregated where they are read
+    and one row per lap crosses the network.
+    """
+    lengths = telemetry.groupBy(*LAP_KEY_RAW).agg(F.max(nan_to_null("Distance")).alias("lap_distance_m"))
     return (
-        best_samples.groupBy(*SESSION_RAW, "Driver")
-        .agg(F.max(nan_to_null("Distance")).alias("lap_distance_m"))
-        .where(F.col("lap_distance_m").isNotNull())
+        lengths.where(F.col("lap_distance_m").isNotNull())
+        .join(best_laps(laps).select(*LAP_KEY_RAW), LAP_KEY_RAW, "left_semi")
         .select(*staged_session(), F.col("Driver").alias("driver_code"), "lap_distance_m")
     )
 
@@ -120,7 +137,7 @@ def build_lap_lengths(best_samples: DataFrame) -> DataFrame:
 def lap_length(spark: SparkSession, root: str) -> DataFrame:
     """Measured length of each driver's best-lap trace per session."""
     t = RawTables(spark, root)
-    return build_lap_lengths(best_lap_samples(current_laps(t.laps()), t.telemetry()))
+    return build_lap_lengths(current_laps(t.laps()), t.telemetry())
 
 
 def build_mean_lap_lengths(lengths: DataFrame) -> DataFrame:
@@ -140,7 +157,7 @@ def build_mean_lap_lengths(lengths: DataFrame) -> DataFrame:
 def mean_lap_length(spark: SparkSession, root: str) -> DataFrame:
     """Reference lap length per session: the mean of the drivers' best-lap lengths."""
     t = RawTables(spark, root)
-    return build_mean_lap_lengths(build_lap_lengths(best_lap_samples(current_laps(t.laps()), t.telemetry())))
+    return build_mean_lap_lengths(build_lap_lengths(current_laps(t.laps()), t.telemetry()))
 
 
 def cleaned_samples(telemetry: DataFrame) -> DataFrame:

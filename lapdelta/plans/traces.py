@@ -19,7 +19,6 @@ from lapdelta.plans.gaps import build_grid, driver_lap_figures, resample_to_grid
 from lapdelta.plans.laps import best_laps, build_pole_times, current_laps
 from lapdelta.plans.telemetry import (
     TRACE_ORDER,
-    best_lap_samples,
     best_lap_traces,
     build_lap_lengths,
     build_mean_lap_lengths,
@@ -185,7 +184,7 @@ def build_all_laps_grid(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Every timed lap's trace on the 501-point relative grid, with the session's best-lap length."""
     timed = laps.where(is_timed("LapTime_seconds")).select(*LAP_KEY_RAW)
     samples = cleaned_samples(telemetry.join(timed, LAP_KEY_RAW, "left_semi"))
-    means = build_mean_lap_lengths(build_lap_lengths(best_lap_samples(laps, telemetry)))
+    means = build_mean_lap_lengths(build_lap_lengths(laps, telemetry))
     grid = resample_on_grid(
         samples,
         group=LAP_KEY_RAW,
@@ -371,8 +370,12 @@ def virtual_best_lap(spark: SparkSession, root: str) -> DataFrame:
     return build_virtual_best(build_grid(laps, t.telemetry()), build_pole_times(laps))
 
 
-def build_trace_coverage(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Per session: timed laps without a trace, best laps without a trace, traces without a lap."""
+def build_trace_coverage(raw_laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Per session: timed laps without a trace, best laps without a trace, traces without a lap.
+
+    A session of either table has a row, even if none of its deliveries gives a current lap.
+    """
+    laps = current_laps(raw_laps)
     traced = telemetry.select(*LAP_KEY_RAW).distinct().withColumn("_traced", F.lit(True))
     timed = laps.where(is_timed("LapTime_seconds")).select(*LAP_KEY_RAW).withColumn("_timed", F.lit(True))
     lapped = laps.select(*LAP_KEY_RAW).withColumn("_lap", F.lit(True))
@@ -381,6 +384,7 @@ def build_trace_coverage(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
         lapped.join(traced, LAP_KEY_RAW, "full_outer")
         .join(timed, LAP_KEY_RAW, "left")
         .join(best, LAP_KEY_RAW, "left")
+        .unionByName(raw_laps.select(*SESSION_RAW).distinct(), allowMissingColumns=True)
     )
     return (
         allkeys.groupBy("series", "season", "round", "session")
@@ -397,7 +401,7 @@ def build_trace_coverage(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
 def trace_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Per session, timed laps and best laps without a trace, and traces without a lap."""
     t = RawTables(spark, root)
-    return build_trace_coverage(current_laps(t.laps()), t.telemetry())
+    return build_trace_coverage(t.laps(), t.telemetry())
 
 
 DROPOUT_SECONDS = 0.5

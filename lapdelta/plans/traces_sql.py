@@ -235,7 +235,10 @@ FROM n WHERE nt - t > 0.5
 TRACE_COVERAGE_CHECK_SQL = f"""
 WITH {BEST_SAMPLES_CTE},
 traced AS (SELECT DISTINCT {LAP} FROM car_telemetry),
-keys AS (SELECT {LAP} FROM cur UNION SELECT {LAP} FROM traced),
+keys AS (
+    SELECT {LAP} FROM cur UNION SELECT {LAP} FROM traced
+    UNION SELECT series, season, round, session, NULL, NULL FROM lap_times
+),
 flags AS (
     SELECT k.*,
         EXISTS (SELECT 1 FROM traced t WHERE t.series = k.series AND t.season = k.season AND t.round = k.round
