@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapdelta.functions.columns import nan_to_null, staged_session
-from lapdelta.plans.gaps import segment_gap_fact
+from lapdelta.plans.gaps import segment_gaps
 from lapdelta.schemas import SESSION_RAW
 from lapdelta.sources.tables import RawTables
 
@@ -89,7 +89,7 @@ def build_change_quantiles(fact: DataFrame) -> DataFrame:
 
 def approx_segment_change_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of segment time changes per series and season."""
-    return build_change_quantiles(segment_gap_fact(spark, root))
+    return build_change_quantiles(segment_gaps(spark, root))
 
 
 HEAVY_SHARE = 0.05

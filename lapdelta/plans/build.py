@@ -1,8 +1,8 @@
 """The whole build: land, stage, resample, compare, check, and publish passing sessions.
 
-Every table is written partitioned by session with dynamic partition overwrite, and
+Every table is written partitioned by session, and
 each step reads the previous step's written table back, so a rerun after a stop
-rewrites the same partitions with the same rows and never duplicates any. Quality
+replaces the same sessions with the same rows and never duplicates any. Quality
 checks run on the written tables; only sessions whose checks all pass have their
 fact and dimension rows published to the marts.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapdelta.plans.built import BuiltTables
-from lapdelta.plans.gaps import FACT_COLUMNS, build_final_delta, build_gap_tables
+from lapdelta.plans.gaps import FACT_COLUMNS, FACT_SCHEMA, build_final_delta, build_gap_tables
 from lapdelta.plans.landing import (
     LandedLaps,
     read_best_lap_telemetry,
@@ -34,9 +34,9 @@ from lapdelta.plans.laps import (
 from lapdelta.plans.quality import GATING_CHECKS, build_quality_report, check_results
 from lapdelta.plans.telemetry import build_staged_telemetry
 from lapdelta.schemas import LAP_COLUMNS, SESSION, SESSION_RAW
-from lapdelta.sources.sinks import folder_exists, read_partitioned, read_sessions, session_keys, write_sessions
+from lapdelta.sources.sinks import read_sessions, session_keys, write_sessions
 from lapdelta.sources.tables import RawTables
-from lapdelta.sources.workspace import fresh_dir
+from lapdelta.sources.workspace import fresh_dir, stash
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class BuildFolders:
 def _replace(df: DataFrame, path: str, sessions: DataFrame) -> DataFrame:
     """Replace ``sessions`` of the table at ``path`` by ``df``, and read only these sessions back."""
     write_sessions(df, path, SESSION, replaced=sessions)
-    return read_partitioned(df.sparkSession, path, df.schema).join(sessions, SESSION, "left_semi").select(*df.columns)
+    return read_sessions(df.sparkSession, path).join(sessions, SESSION, "left_semi").select(*df.columns)
 
 
 def build_marts(
@@ -62,7 +62,7 @@ def build_marts(
 
     Columns: session, ``fact_rows``, ``dimension_rows``, ``failed_checks`` and
     ``published``. Fact and dimension rows of passing sessions replace those sessions
-    in ``marts/``; other sessions there stay untouched.
+    in ``marts/``; other sessions there stay untouched, also those that now fail a check.
     """
     landed = LandedLaps(folders.path("landed"))
     write_landed_laps(raw_laps, landed)
@@ -107,7 +107,7 @@ def build_marts(
     passing = outcome.where(F.col("failed_checks") == 0).select(*SESSION)
     for name in ("segment_gap_fact", "driver_dimension"):
         published = written[name].join(passing, SESSION, "left_semi")
-        write_sessions(published, folders.path(f"marts/{name}"), SESSION, replaced=sessions)
+        write_sessions(published, folders.path(f"marts/{name}"), SESSION, replaced=passing)
 
     fact_rows = written["segment_gap_fact"].groupBy(*SESSION).agg(F.count("*").alias("fact_rows"))
     dim_rows = written["driver_dimension"].groupBy(*SESSION).agg(F.count("*").alias("dimension_rows"))
@@ -162,16 +162,13 @@ def refresh_stale_sessions(
     sessions; the marts hold those of them that pass every check.
     """
     state_path = folders.path("state")
-    seen = latest_deliveries(raw_laps, raw_telemetry).checkpoint()
-    if folder_exists(spark, state_path):
-        state = read_partitioned(spark, state_path, STATE_SCHEMA)
-    else:  # no build has finished yet
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    stale = (
-        seen.join(state, SESSION_RAW, "left")
+    state = read_sessions(spark, state_path, schema=STATE_SCHEMA)
+    stale = stash(
+        latest_deliveries(raw_laps, raw_telemetry)
+        .join(state, SESSION_RAW, "left")
         .where(F.col("built_through").isNull() | (F.col("seen_through") > F.col("built_through")))
-        .select(*SESSION_RAW, "seen_through")
-        .checkpoint()
+        .select(*SESSION_RAW, "seen_through"),
+        "stale-sessions",
     )
     if not stale.isEmpty():
         keys = session_keys(stale, SESSION_RAW)
@@ -187,5 +184,5 @@ def refresh_stale_sessions(
 
 def read_built_fact(spark: SparkSession, folders: BuildFolders) -> DataFrame:
     """The segment fact of every session built so far in a build folder."""
-    return read_sessions(spark, folders.path("build/segment_gap_fact"), FACT_COLUMNS)
+    return read_sessions(spark, folders.path("build/segment_gap_fact"), FACT_COLUMNS, FACT_SCHEMA)
 

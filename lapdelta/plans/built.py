@@ -52,15 +52,12 @@ def build_tables(
 
     ``laps`` may pass already landed current laps; by default they are derived from
     ``raw_laps``. With ``materialize``, the telemetry-derived stages are written once
-    to the shared work folder before the next stage reads them, and the small lap
-    tables are cached, so tables read by several checks are computed once.
+    to the shared work folder before the next stage reads them, and so are the small lap
+    tables, so tables read by several checks are computed once.
     """
     keep = stash if materialize else (lambda df, label: df)
-    # Laps and per-driver figures are small next to telemetry: caching them is enough.
-    laps = current_laps(raw_laps) if laps is None else laps
-    figures = driver_lap_figures(laps)
-    if materialize:
-        laps, figures = laps.persist(), figures.persist()
+    laps = keep(current_laps(raw_laps) if laps is None else laps, "built-laps")
+    figures = keep(driver_lap_figures(laps), "built-figures")
     samples = distinct_samples(raw_telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
     grid = keep(resample_best_laps(samples), "built-grid")
     delta = keep(build_delta(grid, session_poles(figures)), "built-delta")

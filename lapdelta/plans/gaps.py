@@ -23,13 +23,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapdelta.functions.columns import is_legal, is_timed, natural_key, staged_session
 from lapdelta.operators.resample import resample_on_grid
-from lapdelta.plans.laps import current_laps
+from lapdelta.plans.laps import current_laps, session_list
 from lapdelta.plans.telemetry import TRACE_ORDER, distinct_samples, measured_traces
 from lapdelta.schemas import DRIVER_KEY, DRIVER_KEY_RAW, LAP_KEY_RAW, SESSION, SESSION_RAW
+from lapdelta.sources.sinks import read_sessions, write_sessions
 from lapdelta.sources.tables import RawTables
+from lapdelta.sources.workspace import fresh_dir, stash
 
 GRID_INTERVALS = 500
 SEGMENT_METRES = 100
@@ -59,25 +62,31 @@ DELTA_COLUMNS = [
     "delta_change_seconds",
 ]
 
-FACT_COLUMNS = [
-    "gap_id",
-    *SESSION,
-    "driver_code",
-    "team",
-    "segment_start_m",
-    "segment_end_m",
-    "delta_change_seconds",
-    "cumulative_delta_seconds",
-    "avg_speed_kph",
-    "pole_avg_speed_kph",
-    "speed_delta_kph",
-    "min_speed_kph",
-    "lap_time_seconds",
-    "pole_lap_time_seconds",
-    "total_gap_seconds",
-    "is_pole_sitter",
-    "grid_points",
-]
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("gap_id", T.StringType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("round_number", T.IntegerType()),
+        T.StructField("session_name", T.StringType()),
+        T.StructField("driver_code", T.StringType()),
+        T.StructField("team", T.StringType()),
+        T.StructField("segment_start_m", T.IntegerType()),
+        T.StructField("segment_end_m", T.IntegerType()),
+        T.StructField("delta_change_seconds", T.DoubleType()),
+        T.StructField("cumulative_delta_seconds", T.DoubleType()),
+        T.StructField("avg_speed_kph", T.DoubleType()),
+        T.StructField("pole_avg_speed_kph", T.DoubleType()),
+        T.StructField("speed_delta_kph", T.DoubleType()),
+        T.StructField("min_speed_kph", T.DoubleType()),
+        T.StructField("lap_time_seconds", T.DoubleType()),
+        T.StructField("pole_lap_time_seconds", T.DoubleType()),
+        T.StructField("total_gap_seconds", T.DoubleType()),
+        T.StructField("is_pole_sitter", T.BooleanType()),
+        T.StructField("grid_points", T.LongType()),
+    ]
+)
+FACT_COLUMNS = FACT_SCHEMA.fieldNames()
 
 
 def driver_lap_figures(laps: DataFrame) -> DataFrame:
@@ -259,21 +268,32 @@ def build_gap_tables(
 
     The per-driver lap figures feed three places (best-lap keys, the pole driver and
     the fact's lap columns) and hold one row per driver and session, so they are
-    cached once rather than recomputed from the laps for each.
+    written once rather than recomputed from the laps for each.
     """
-    figures = driver_lap_figures(laps).persist()
+    figures = stash(driver_lap_figures(laps), "lap-figures")
     samples = distinct_samples(telemetry.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
     grid = resample_best_laps(samples, intervals)
     delta = build_delta(grid, session_poles(figures))
     return grid, delta, build_segment_fact(delta, figures, segment_m)
 
 
-def segment_gap_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship fact: time each driver gains or loses in every 100 m segment of the lap."""
+def segment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The segment fact of every session, for reports that don't need it written."""
     t = RawTables(spark, root)
     return build_gap_tables(current_laps(t.laps()), t.telemetry())[2]
 
 
+def segment_gap_fact(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Flagship fact: time each driver gains or loses in every 100 m segment of the lap.
+
+    It is written by session to ``target``, where it replaces the sessions of ``root``, and read back.
+    """
+    path = target or fresh_dir(spark, "segment-gap-fact")
+    sessions = session_list(RawTables(spark, root).laps())
+    write_sessions(segment_gaps(spark, root), path, SESSION, ["driver_code", "segment_start_m"], sessions)
+    return read_sessions(spark, path)
+
+
 def build_final_delta(delta: DataFrame) -> DataFrame:
     """Delta to the pole driver at each driver's last grid point."""
     return delta.groupBy(*DRIVER_KEY).agg(

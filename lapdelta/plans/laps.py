@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lapdelta.functions.columns import as_int, is_legal, is_timed, nan_to_null, natural_key, staged_session
 from lapdelta.operators.latest import LatestRows, latest_per_key
 from lapdelta.schemas import DRIVER_KEY_RAW, LAP_COLUMNS, LAP_KEY_RAW, SESSION, SESSION_RAW
+from lapdelta.sources.sinks import read_sessions, write_sessions
 from lapdelta.sources.tables import RawTables
+from lapdelta.sources.workspace import fresh_dir
 
 
 def split_current_laps(raw_laps: DataFrame) -> LatestRows:
@@ -178,9 +180,14 @@ def build_driver_dimension(laps: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def driver_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Driver dimension per session, drivers without a timed lap included."""
-    return build_driver_dimension(_current(spark, root))
+def driver_dimension(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Driver dimension per session, drivers without a timed lap included.
+
+    It is written by session to ``target``, where it replaces the sessions of ``root``, and read back.
+    """
+    path, raw = target or fresh_dir(spark, "driver-dimension"), RawTables(spark, root).laps()
+    write_sessions(build_driver_dimension(current_laps(raw)), path, SESSION, ["driver_code"], session_list(raw))
+    return read_sessions(spark, path)
 
 
 def build_drivers_without_timed_lap(laps: DataFrame) -> DataFrame:

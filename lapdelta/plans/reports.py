@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lapdelta.functions.formatting import fixed_decimals
-from lapdelta.plans.gaps import segment_gap_fact
+from lapdelta.plans.gaps import segment_gaps
+from lapdelta.plans.laps import session_list
 from lapdelta.schemas import DRIVER_KEY, SESSION
+from lapdelta.sources.sinks import read_sessions, write_sessions
+from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import fresh_dir
 
 
@@ -56,7 +58,7 @@ def most_traced_driver(fact: DataFrame) -> str:
 
 def driver_gap_report(spark: SparkSession, root: str, driver_code: str | None = None) -> DataFrame:
     """Segment gaps of one driver (by default the one with the most segments) in track order."""
-    fact = segment_gap_fact(spark, root)
+    fact = segment_gaps(spark, root)
     return build_driver_gap_report(fact, driver_code or most_traced_driver(fact))
 
 
@@ -80,7 +82,7 @@ def build_driver_summary(fact: DataFrame) -> DataFrame:
 
 def driver_summary(spark: SparkSession, root: str) -> DataFrame:
     """Team, best lap, total gap to pole and pole sitter of every driver and session."""
-    return build_driver_summary(segment_gap_fact(spark, root))
+    return build_driver_summary(segment_gaps(spark, root))
 
 
 def build_extreme_segments(fact: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def build_extreme_segments(fact: DataFrame) -> DataFrame:
 
 def extreme_segments(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and session the biggest losses, the biggest gain and the largest swing."""
-    return build_extreme_segments(segment_gap_fact(spark, root))
+    return build_extreme_segments(segment_gaps(spark, root))
 
 
 def label_segments(fact: DataFrame) -> DataFrame:
@@ -129,28 +131,19 @@ def label_segments(fact: DataFrame) -> DataFrame:
 
 def segment_gain_loss(spark: SparkSession, root: str) -> DataFrame:
     """Every driver's segments labelled as a gain or a loss against the pole driver."""
-    return label_segments(segment_gap_fact(spark, root))
+    return label_segments(segment_gaps(spark, root))
 
 
 CSV_PARTITIONS = [*SESSION, "driver_code"]
 CSV_COLUMNS = ["segment_start_m", "segment_end_m", "delta_change_seconds", "cumulative_delta_seconds", "min_speed_kph"]
-CSV_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in CSV_COLUMNS]
-    + [
-        T.StructField("series", T.StringType()),
-        T.StructField("season", T.IntegerType()),
-        T.StructField("round_number", T.IntegerType()),
-        T.StructField("session_name", T.StringType()),
-        T.StructField("driver_code", T.StringType()),
-    ]
-)
-
-
-def write_gap_csv(fact: DataFrame, path: str) -> None:
+
+
+def write_gap_csv(fact: DataFrame, path: str, sessions: DataFrame | None = None) -> None:
     """Write each driver's segments as CSV with a header, one folder per session and driver.
 
     Changes carry 4 decimals and minimum speed 1 (empty when null); rows are in
-    segment order within each file. Rewriting a session replaces only its folders.
+    segment order within each file. Rewriting a session replaces all its drivers' files, and
+    ``sessions`` lists more to replace.
     """
     out = fact.select(
         *CSV_PARTITIONS,
@@ -159,23 +152,14 @@ def write_gap_csv(fact: DataFrame, path: str) -> None:
         fixed_decimals("delta_change_seconds", 4).alias("delta_change_seconds"),
         fixed_decimals("cumulative_delta_seconds", 4).alias("cumulative_delta_seconds"),
         F.coalesce(fixed_decimals("min_speed_kph", 1), F.lit("")).alias("min_speed_kph"),
-        F.col("segment_start_m").alias("_order"),
-    )
-    (
-        out.repartition(*CSV_PARTITIONS)
-        .sortWithinPartitions(*CSV_PARTITIONS, "_order")
-        .drop("_order")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy(*CSV_PARTITIONS)
-        .csv(path)
     )
+    in_order = [F.col("segment_start_m").cast("int")]
+    write_sessions(out, path, SESSION, in_order, sessions, inner_cols=["driver_code"], file_format="csv")
 
 
 def read_gap_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV folder back as text; session and driver come from the folder path."""
-    df = spark.read.schema(CSV_SCHEMA).option("header", True).option("basePath", path).csv(path)
+    df = read_sessions(spark, path)
     return df.select(
         *CSV_PARTITIONS,
         *[F.coalesce(F.col(c), F.lit("")).alias(c) if c == "min_speed_kph" else F.col(c) for c in CSV_COLUMNS],
@@ -185,5 +169,5 @@ def read_gap_csv(spark: SparkSession, path: str) -> DataFrame:
 def export_gap_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write every driver's segments as CSV files and return the rows read back."""
     target = path or fresh_dir(spark, "gap-csv")
-    write_gap_csv(segment_gap_fact(spark, root), target)
+    write_gap_csv(segment_gaps(spark, root), target, session_list(RawTables(spark, root).laps()))
     return read_gap_csv(spark, target)

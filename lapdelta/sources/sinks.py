@@ -1,24 +1,46 @@
-"""Session-partitioned Parquet tables that are replaced one session at a time."""
+"""Session-partitioned tables that are replaced one session at a time, all at once for a reader.
+
+A write never touches files that a reader may have open. It puts its sessions into a new
+version folder, then writes a list that names the version of every session of the table, and last
+creates one empty file that makes this list the current one. A reader sees either all sessions
+of a write or none of them, and a write that stops midway changes nothing.
+
+A table's folder holds ``rows/_version=<version>/<session folders>``, ``sessions/<version>`` (the lists) and
+``current/<version>`` (the empty files; the greatest counts). Replaced versions stay for readers that still use them;
+they can be removed when no reader does. A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapdelta.sources.workspace import stash
 
-#: Set in the one row that marks a replaced session; readers leave such rows out.
-REPLACED = "_replaced"
+VERSION = "_version"
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """``path`` and its file system, as the cluster sees them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """The version whose list of sessions counts; none before the first write has finished."""
+    folder, files = _file_system(spark, f"{path}/current")
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    return max(names, default=None)
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any write to the table at ``path`` has finished."""
+    return _current_version(spark, path) is not None
 
 
 def session_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,50 +56,60 @@ def session_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def write_sessions(
     df: DataFrame,
     path: str,
-    partition_cols: Sequence[str],
-    sort_cols: Sequence[str] = (),
+    session_cols: Sequence[str],
+    sort_cols: Sequence[str | Column] = (),
     replaced: DataFrame | None = None,
+    inner_cols: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
-
-    ``replaced`` lists more partitions to replace. One that receives no rows of ``df`` is left
-    with a single marker row, so its earlier rows are gone too.
+    """Replace the sessions of ``df`` in the table at ``path``; other sessions stay as they are.
 
-    Dynamic partition overwrite keeps every other session's folder untouched, so a
-    rerun of the same input rewrites the same partitions with the same rows. Rows are
-    clustered by partition and sorted within it, giving one ordered file per session.
+    ``replaced`` lists more sessions to replace: one without rows in ``df`` is empty afterwards. Rows are
+    clustered by session and sorted within it, giving one ordered file per session, or one per
+    ``inner_cols`` within a session. ``df`` may read the table that it is written to.
     """
-    if replaced is None:
-        out = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *sort_cols)
-    else:
-        markers = replaced.select(*partition_cols).distinct().withColumn(REPLACED, F.lit(True))
-        marked = df.unionByName(markers, allowMissingColumns=True).repartition(*partition_cols)
-        # The marker comes first, and goes when a row follows it. The window leaves the rows sorted.
-        order = Window.partitionBy(*partition_cols).orderBy(F.desc_nulls_last(REPLACED), *sort_cols)
-        followed = marked.withColumn("_followed", F.lead(F.lit(True)).over(order))
-        out = followed.where(F.col(REPLACED).isNull() | F.col("_followed").isNull()).drop("_followed")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
+    spark = df.sparkSession
+    before = _current_version(spark, path)
+    version = f"{int(before.split('-')[0]) + 1 if before else 0:012d}-{uuid.uuid4().hex[:12]}"
+    folders = [*session_cols, *inner_cols]
+    rows = df.repartition(*folders).sortWithinPartitions(*folders, *sort_cols)
+    written = f"{path}/rows/{VERSION}={version}"
+    rows.write.format(file_format).option("header", True).partitionBy(*folders).save(written)
+
+    sessions = spark.read.format(file_format).schema(df.schema).load(written).select(*session_cols)
+    if replaced is not None:
+        sessions = sessions.union(replaced.select(*session_cols))
+    sessions = sessions.distinct().withColumn(VERSION, F.lit(version))
+    if before:
+        earlier = spark.read.parquet(f"{path}/sessions/{before}")
+        sessions = sessions.unionByName(earlier.join(sessions, [*session_cols], "left_anti"))
+    about = {"schema": df.schema.json(), "format": file_format}
+    sessions = sessions.withColumn(VERSION, F.col(VERSION).alias(VERSION, metadata=about))
+    sessions.coalesce(1).write.parquet(f"{path}/sessions/{version}")
+    switch, files = _file_system(spark, f"{path}/current/{version}")
+    files.createNewFile(switch)
+
+
+def read_sessions(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a partitioned folder back with a declared schema, partition columns included.
+    """The current rows of the table at ``path``, typed as they were written.
 
-    Partition values come from the folder names and are typed by ``schema``, so a
-    round written as ``round=01`` stays the text ``01``.
+    Session columns come from the folder names and keep their types, so a round written as ``01`` stays
+    that text. A table that was never written needs a ``schema`` and is empty.
     """
-    marked = T.StructType([*schema.fields, T.StructField(REPLACED, T.BooleanType())])
-    df = spark.read.schema(marked).option("basePath", path).parquet(path).where(F.col(REPLACED).isNull())
-    return df.select(*(columns or schema.fieldNames()))
-
-
-def read_sessions(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of a table whose sessions were written with a list of replaced ones."""
-    table = spark.read.option("basePath", path).parquet(path)
-    return table.where(F.col(REPLACED).isNull()).select(*columns)
+    version = _current_version(spark, path)
+    if version is None:
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written to {path}")
+        return spark.createDataFrame([], schema).select(*(columns or schema.fieldNames()))
+    sessions = spark.read.parquet(f"{path}/sessions/{version}")
+    about = sessions.schema[VERSION].metadata
+    schema = T.StructType.fromJson(json.loads(about["schema"]))
+    versions = sorted(row[VERSION] for row in sessions.select(VERSION).distinct().collect())
+    reader = spark.read.format(about["format"]).option("header", True).option("basePath", f"{path}/rows")
+    typed = reader.schema(T.StructType([*schema.fields, T.StructField(VERSION, T.StringType())]))
+    rows = typed.load([f"{path}/rows/{VERSION}={one}" for one in versions or [version]])
+    if len(versions) > 1:  # else nothing has been replaced
+        rows = rows.join(sessions.where(F.col(VERSION).isin(versions)), sessions.columns, "left_semi")
+    return rows.select(*(columns or schema.fieldNames()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapdelta.plans import build, landing, reports
 from lapdelta.plans.gaps import segment_gap_fact
 from lapdelta.plans.laps_sql import CURRENT_LAPS_SQL
+from lapdelta.sources.sinks import read_sessions
 from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import fresh_dir
 from tests.compare import assert_same_rows
@@ -91,7 +92,7 @@ def test_build_publishes_only_passing_sessions(spark, data_root, folder):
     summary = build.build_gap_marts(spark, root, target).collect()
     fact = segment_gap_fact(spark, root)
     published = [r for r in summary if r.published]
-    published_rows = spark.read.parquet(f"{target}/marts/segment_gap_fact").count() if published else 0
+    published_rows = read_sessions(spark, f"{target}/marts/segment_gap_fact").count() if published else 0
     assert published_rows == sum(r.fact_rows for r in published)
     for r in summary:
         n = fact.where(
@@ -102,7 +103,7 @@ def test_build_publishes_only_passing_sessions(spark, data_root, folder):
     # A rerun rewrites the same partitions: nothing is duplicated.
     build.build_gap_marts(spark, root, target).collect()
     if published:
-        assert spark.read.parquet(f"{target}/marts/segment_gap_fact").count() == published_rows
+        assert read_sessions(spark, f"{target}/marts/segment_gap_fact").count() == published_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
