@@ -21,6 +21,8 @@ Plan shape, chosen for many sessions at once:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,14 +133,14 @@ def session_poles(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("is_compared")).select(*staged_session(), F.col("Driver").alias("pole_driver_code"))
 
 
-def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS) -> DataFrame:
+def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct best-lap samples on the relative grid, exchanged once on the session.
 
     ``nominal_distance_m`` is the grid position times the session's mean measured lap length,
     each driver weighted once. Drivers whose traces reach no grid point count too. Each trace
     therefore sends one row with its length along with its grid rows, and the mean is a window over the
     session. It is summed through a fixed-scale decimal so it does not depend on the order
-    partial sums arrive in.
+    partial sums arrive in. ``carry`` names more channels to keep from the sample that gives the speed.
     """
     grid = resample_on_grid(
         measured_traces(samples),
@@ -146,7 +148,7 @@ def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS) -> D
         order=TRACE_ORDER,
         distance="Distance",
         time="Time_seconds",
-        carry=["Speed", "measured_m"],
+        carry=["Speed", "measured_m", *carry],
         intervals=intervals,
         trace_rows=True,
     ).select(
@@ -157,6 +159,7 @@ def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS) -> D
         F.col("Speed").alias("speed_kph"),
         F.col("elapsed_at_grid").alias("elapsed_seconds_at_grid"),
         F.when(F.col("grid_index").isNull(), F.col("measured_m").cast("decimal(38,9)")).alias("_length"),
+        *carry,
     )
     by_session = Window.partitionBy(*SESSION)
     mean_length = F.sum("_length").over(by_session).cast("double") / F.count("_length").over(by_session).cast("double")
@@ -164,7 +167,7 @@ def resample_best_laps(samples: DataFrame, intervals: int = GRID_INTERVALS) -> D
         grid.repartition(*SESSION)
         .withColumn("nominal_distance_m", F.col("grid_relative_position") * mean_length)
         .where(F.col("grid_index").isNotNull())
-        .select(*GRID_COLUMNS)
+        .select(*GRID_COLUMNS, *carry)
     )
 
 
@@ -181,12 +184,12 @@ def resample_to_grid(spark: SparkSession, root: str) -> DataFrame:
     return build_grid(current_laps(t.laps()), t.telemetry())
 
 
-def build_delta(grid: DataFrame, poles: DataFrame) -> DataFrame:
+def build_delta(grid: DataFrame, poles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Gap to the session's pole driver at every grid point both have, and its change.
 
     The pole driver's time and speed at a grid point are window aggregates over that
     point's rows of the session, and the change is a window over the driver's points;
-    both reuse the grid's partitioning on the session.
+    both reuse the grid's partitioning on the session. ``carry`` names more columns of the grid to keep.
     """
     at_point = Window.partitionBy(*SESSION, "grid_index")
     along = Window.partitionBy(*DRIVER_KEY).orderBy("grid_index")
@@ -202,7 +205,7 @@ def build_delta(grid: DataFrame, poles: DataFrame) -> DataFrame:
         .withColumn(
             "delta_change_seconds", F.col("delta_to_pole_seconds") - F.lag("delta_to_pole_seconds").over(along)
         )
-        .select(*DELTA_COLUMNS)
+        .select(*DELTA_COLUMNS, *carry)
     )
 
 

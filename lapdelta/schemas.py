@@ -101,11 +101,22 @@ CIRCUITS = T.StructType(
     ]
 )
 
+CIRCUIT_CORNERS = T.StructType(
+    [
+        T.StructField("corner_key", T.LongType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("circuit_id", T.LongType()),
+        T.StructField("corner_number", T.IntegerType()),
+        T.StructField("distance_m", T.DoubleType()),
+    ]
+)
+
 RAW_SCHEMAS = {
     "lap_times": LAP_TIMES,
     "car_telemetry": CAR_TELEMETRY,
     "timing_sessions": TIMING_SESSIONS,
     "circuits": CIRCUITS,
+    "circuit_corners": CIRCUIT_CORNERS,
 }
 
 LAP_COLUMNS = [f.name for f in LAP_TIMES.fields]

@@ -37,3 +37,6 @@ class RawTables:
 
     def circuits(self) -> DataFrame:
         return read_raw(self.spark, self.root, "circuits")
+
+    def corners(self) -> DataFrame:
+        return read_raw(self.spark, self.root, "circuit_corners")
