@@ -14,8 +14,12 @@ For each position, the shortest runs that reach ``min_words`` are looked up in t
 of the two overlapping powers of two that cover them. Together they cover every maximal
 run that is long enough, line by line.
 
-Everything is DataFrame expressions. Minima are pre-aggregated before each shuffle and
-joined back, so a line that a third of all documents share is never gathered in one task.
+Everything is DataFrame expressions. Minima are pre-aggregated before each shuffle. They are joined back to the
+most common lines by broadcast, so a line that a third of all documents share is never gathered
+in one task.
+
+``repeated_runs`` lists the runs themselves, however short: the longest series of later copies whose first
+copies follow each other in one document.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapdelta.operators.frequent import join_by_frequency
 from lapdelta.sources.workspace import stash
 
 MIN_WORDS = 10
@@ -34,7 +39,7 @@ ROW = ["doc_id", "text_hash"]
 def _with_rank(runs: DataFrame, key: list[str], rank: str) -> DataFrame:
     """``runs`` that share ``key`` with another position, with the first of these positions as ``rank``."""
     first = runs.groupBy(*key).agg(F.min("position").alias(rank), F.count("*").alias("copies")).where("copies > 1")
-    return runs.join(first.drop("copies"), key)
+    return join_by_frequency(runs, first, key, "copies", F.col("position")).where(F.col(rank).isNotNull())
 
 
 def _line_table(documents: DataFrame) -> DataFrame:
@@ -140,3 +145,48 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """All documents without later copies of repeated line runs."""
     return deduplicate_lines(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Every repeated run of lines in ``documents(doc_id, text)`` with the document that keeps its first copy.
+
+    Lines are numbered from 1 without empty ones, and are equal only if they are identical. The first of equal lines, by
+    ``doc_id`` and number, is kept, and all later ones are repeated. A run is the longest series of them whose first
+    copies are consecutive lines of one document too. There is no least length. Returns ``doc_id``, ``first_line``,
+    ``line_count``, ``kept_doc_id``, ``kept_first_line`` and ``run_text``. Null texts have no lines. Rows that
+    share their id and text count as one document. A null id comes before all others. Other columns are not read.
+    """
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(F.split("text", "\n"), lambda x: x != "").alias("lines"))
+    each = texts.select(*ROW, F.posexplode("lines").alias("at", "content"))
+    lines = each.select(
+        *ROW,
+        (F.col("at") + 1).alias("line"),
+        F.xxhash64("content").alias("line_id"),
+        F.xxhash64(F.lit("\n"), "content").alias("line_check"),
+        F.struct(*ROW, (F.col("at") + 1).alias("line")).alias("position"),
+    )
+    copies = _with_rank(lines, ["line_id", "line_check"], "first").where("position != first").select(*ROW, "line", "first").distinct()
+
+    # A line goes on with the run of the line before it if both their first copies follow each other.
+    by_line = Window.partitionBy(*ROW).orderBy("line")
+    expected = F.lag(F.struct("first.doc_id", "first.text_hash", (F.col("first.line") + 1).alias("line"), F.col("line") + 1)).over(by_line)
+    current = F.struct("first.doc_id", "first.text_hash", "first.line", "line")
+    runs = copies.withColumn("new", (~expected.eqNullSafe(current)).cast("int")).withColumn("run", F.sum("new").over(by_line))
+    runs = runs.groupBy(*ROW, "run").agg(F.min("line").alias("first_line"), F.count("*").cast("int").alias("line_count"), F.min("first").alias("kept"))
+
+    found = runs.groupBy(*ROW).agg(F.collect_list(F.struct("first_line", "line_count", "kept")).alias("runs"))
+    held = texts.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "lines")
+    joined = held.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    return joined.select("doc_id", "lines", F.inline("runs")).select(
+        "doc_id",
+        "first_line",
+        "line_count",
+        F.col("kept.doc_id").alias("kept_doc_id"),
+        F.col("kept.line").alias("kept_first_line"),
+        F.array_join(F.slice("lines", F.col("first_line"), F.col("line_count")), "\n").alias("run_text"),
+    )
+
+
+def line_dedup_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All repeated line runs of all documents."""
+    return repeated_runs(spark.read.parquet(f"{root}/documents.parquet"))

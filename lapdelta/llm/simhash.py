@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapdelta.llm.components import connected_components
+from lapdelta.operators.frequent import join_by_frequency
 from lapdelta.sources.workspace import stash
 
 BITS = 64
@@ -172,12 +173,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     prints = stash(
         documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash"
     )
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     roots = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     linked = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select(
+    components = linked.join(smallest, "root").select("fingerprint", "component_id", "copies")
+    return join_by_frequency(prints, components, ["fingerprint"], "copies", F.col("doc_id")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 

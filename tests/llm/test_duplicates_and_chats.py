@@ -77,7 +77,7 @@ def test_line_dedup_cuts_later_copies_of_long_runs(spark):
     lines = ["a", "b c", "d e f", "g", "", "  ", "h i j k l m", "n o", "p", "one two three four five six seven eight nine ten eleven"]
     documents = [(i, "\n".join(rng.choice(lines, rng.integers(0, 14)))) for i in range(60)] + [(60, None), (61, "\n\n")]
     table = spark.createDataFrame([(i, t, "mine") for i, t in documents], "doc_id long, text string, position string")
-    for min_words in (4, 10):
+    for min_words in (1, 4, 10):
         found = line_dedup.delete_repeated_lines(table.repartition(4), min_words)
         assert found.columns == table.columns
         assert {r.doc_id: r.text for r in found.collect()} == slow_line_dedup(documents, min_words)
@@ -149,3 +149,52 @@ def test_chats_read_back_as_they_were(spark):
     merged = chat.format_conversations(table.where("conv_id = 50")).first().formatted
     assert merged == "<turn user>first<and>first</turn>\n<turn assistant>last</turn>\n"
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def slow_runs(documents):
+    """Runs of later copies, line by line."""
+    first, found = {}, []
+    for i, text in sorted(documents):
+        run = None
+        for number, line in enumerate([x for x in (text or "").split("\n") if x], 1):
+            kept = first.setdefault(line, (i, number))
+            if kept == (i, number):
+                run = None
+            elif run and kept == (run[3], run[4] + run[2]):
+                run[2], run[5] = run[2] + 1, f"{run[5]}\n{line}"
+            else:
+                run = [i, number, 1, *kept, line]
+                found.append(run)
+    return {tuple(run) for run in found}
+
+
+def test_repeated_runs_equal_a_line_by_line_search(spark):
+    rng = np.random.default_rng(6)
+    lines = ["a", "A", "b c", "", " ", "d", "e", "f", "é", *map(str, range(20))]
+    documents = [(i, "\n".join(rng.choice(lines, rng.integers(0, 14)))) for i in range(50)]
+    documents += [(50 + i, documents[i][1]) for i in range(10)] + [(70, None), (71, "\n\n")]
+    table = spark.createDataFrame([(i, t, 1) for i, t in documents], "doc_id long, text string, line int")
+    found = [tuple(row) for row in line_dedup.repeated_runs(table.repartition(5)).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == slow_runs(documents)
+    assert line_dedup.repeated_runs(table.limit(0)).count() == 0
+
+
+def test_links_of_vectors_with_odd_ids_and_crowded_cells(spark):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(6, 24))
+    vectors = [centres[i % 6] + rng.normal(size=24) * (0.09 if i % 3 else 0.4) for i in range(400)] + list(rng.normal(size=(200, 24)))
+    vectors += [vectors[0]] * 50
+    ids = [None if i % 97 == 5 else int(i // 2 * 7 % 1000) for i in range(len(vectors))]  # pairs of vectors share an id
+    rows = [(i, v.tolist(), 1) for i, v in zip(ids, vectors, strict=True)]
+    found = vector_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    last = 10_000  # stands for a missing id
+    smallest = components([last if i is None else i for i in ids], linked)
+    expected = Counter()
+    for i, root, links in zip(ids, smallest, linked.sum(axis=1) - 1, strict=True):
+        component = None if root == last else root
+        expected[i, int(links), component, i == component] += 1
+    assert Counter(map(tuple, found)) == expected
