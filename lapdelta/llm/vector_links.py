@@ -2,10 +2,14 @@
 
 Cosine similarity of at least ``least`` is a distance of at most ``reach = sqrt(2 - 2 * least)`` between
 unit vectors. Every vector belongs to the cell of its nearest pivot. If ``y`` is at home in a cell and
-``x`` lies within ``reach`` of ``y``, the triangle inequality says that ``x`` is at most ``2 * reach`` further
-from that cell's pivot than from its own nearest one. So copies of ``x`` go to exactly those
+``x`` lies within ``reach`` of ``y``, the triangle inequality says that ``x`` is at most ``reach`` beyond the plane
+midway between that cell's pivot and its own nearest one. So copies of ``x`` go to exactly those
 cells, and each cell finds all links of its home vectors by itself.
 
+Within a cell, a few of its vectors serve as pivots together: the distance between two vectors' projections on the space
+that these span is never more than their own distance. Only pairs whose projections are within ``reach`` are
+compared in full.
+
 Equal vectors are one row with a count. A cell's home vectors and its members are dealt to
 blocks of bounded size, and each pair of blocks is one group, so no cell is too large for a
 task. Groups return counts and a spanning set of links, never all pairs. Links only join
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapdelta.llm.components import connected_components
+from lapdelta.operators.frequent import join_by_frequency
 from lapdelta.sources.workspace import stash
 
 LEAST_COSINE = 0.98
@@ -30,6 +35,10 @@ LEAST_COSINE = 0.98
 PIVOTS = 64
 #: Most rows of a block, on average.
 BLOCK_ROWS = 4096
+#: Vectors whose span is used to rule out pairs within a cell.
+SPAN = 16
+#: Share of pairs left by that above which all are compared at once.
+MANY = 0.05
 #: Similarities this close to the limit are computed again from the stored vectors.
 ROUNDING = 1e-9
 
@@ -53,12 +62,13 @@ def _place(pivots: dict[tuple, np.ndarray], reach: float):
             for space in set(spaces):
                 own = np.array([at for at, x in enumerate(spaces) if x == space])
                 rows = batch.take(pa.array(own))
-                distance = np.zeros((len(own), 1))
+                home, near = np.zeros(len(own), np.int64), np.ones((len(own), 1), bool)
                 if space in pivots:
-                    cosine = _unit(_matrix(rows["embedding"])) @ pivots[space].T
-                    distance = np.sqrt(np.maximum(0, 2 - 2 * cosine))
-                home = distance.argmin(axis=1)
-                near = distance <= distance.min(axis=1, keepdims=True) + 2 * reach + ROUNDING
+                    squared = 2 - 2 * _unit(_matrix(rows["embedding"])) @ pivots[space].T
+                    home = squared.argmin(axis=1)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[space] @ pivots[space].T))
+                    beyond = squared - squared.min(axis=1, keepdims=True)
+                    near = beyond <= 2 * apart[home] * reach + ROUNDING
                 row, cell = np.nonzero(near)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.take(pa.array(row)).columns, pa.array(cell, pa.int32()), pa.array(cell == home[row])],
@@ -76,6 +86,15 @@ def _links(least: float):
 
     def near(vectors: np.ndarray, unit: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which of ``others`` each of ``rows`` is linked to."""
+        if len(rows) > 1 and len(others) > SPAN:
+            span = np.linalg.qr(unit[others[:SPAN]].T)[0]
+            a, b = unit[rows] @ span, unit[others] @ span
+            squared = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
+            close = squared <= 2 - 2 * least + ROUNDING
+            if close.mean() < MANY:
+                i, j = np.nonzero(close)
+                close[i, j] = exact(vectors[rows[i]], vectors[others[j]]) >= least
+                return close
         cosine = unit[rows] @ unit[others].T
         linked = cosine >= least
         i, j = np.nonzero(np.abs(cosine - least) <= ROUNDING)
@@ -126,8 +145,9 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest
     ``vec_id`` reachable over links, and ``kept`` marks that vector. Vectors that are null, empty or zero,
     or hold a null or non-finite component, link with nothing, nor do vectors without a label or of
-    different lengths. Repeated rows are vectors of their own. An empty table gives an empty
-    result. Other columns are not read.
+    different lengths. Repeated rows are vectors of their own, also if they share only their ``vec_id``. A vector without
+    ``vec_id`` has links and a component like any other; it is kept only if no vector there has an id. An empty
+    table gives an empty result. Other columns are not read.
     """
     usable = (
         F.col("label").isNotNull()
@@ -135,17 +155,20 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         & F.exists("embedding", lambda x: x != 0)
     )
     given = vectors.select("vec_id", "embedding", "label")
-    classes = given.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    classes = stash(classes.withColumn("size", F.size("embedding")), "vector-classes")
+    classes = given.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Written once, so these ids stay as they are.
+    numbered = classes.withColumn("size", F.size("embedding")).withColumn("id", F.monotonically_increasing_id())
+    classes = stash(numbered, "vector-classes")
+    points = classes.select("label", "embedding", "id", "copies", "size")
 
     pivots: dict[tuple, list] = {}
-    for row in classes.orderBy(F.xxhash64("id")).limit(PIVOTS).collect():
+    for row in points.orderBy(F.xxhash64("embedding")).limit(PIVOTS).collect():
         pivots.setdefault((row["label"], row["size"]), []).append(row["embedding"])
     fields = "label int, embedding array<float>, id bigint, copies bigint, size int, cell int, home boolean"
     fields = fields.replace("label int", f"label {classes.schema['label'].dataType.simpleString()}")
     fields = fields.replace("array<float>", classes.schema["embedding"].dataType.simpleString())
     units = {space: _unit(np.array(x, np.float64)) for space, x in pivots.items()}
-    placed = stash(classes.mapInArrow(_place(units, math.sqrt(2 - 2 * least)), fields), "vector-cells")
+    placed = stash(points.mapInArrow(_place(units, math.sqrt(2 - 2 * least)), fields), "vector-cells")
 
     # Deal each cell's home vectors and members to blocks, and every pair of blocks to a group.
     cell = ["label", "size", "cell"]
@@ -171,14 +194,16 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     counts = found.where("links is not null").groupBy("id").agg((F.sum("links") - 1).alias("n_links"))
     roots = connected_components(found.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
     known = classes.join(counts, "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
-    known = known.select("label", "embedding", "n_links", F.coalesce("root", "id").alias("component_id"))
-    joined = given.join(known, ["label", "embedding"], "left")
-    component = F.coalesce("component_id", "vec_id")
+    known = known.select("label", "embedding", "copies", "first_id", "n_links", F.coalesce("root", "id").alias("root"))
+    components = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    known = known.join(components, "root").select("label", "embedding", "copies", "n_links", "component_id")
+    joined = join_by_frequency(given, known, ["label", "embedding"], "copies", F.col("vec_id"))
+    component = F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return joined.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
