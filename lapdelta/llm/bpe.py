@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 #: Pieces, and token pairs, whose answers a worker remembers.
 MEMO = 1 << 19
+#: Longer pieces are not remembered: they hardly ever come again.
+LONG_PIECE = 64
 
 #: Stands for the end mark inside the automaton; no byte of a text maps to it.
 END = "\0"
@@ -158,7 +160,8 @@ class Codec:
         """Token ids of a text without special strings."""
         # One character at a time: a final capital sigma is lower-cased like any other.
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.piece_ids, self.find_pieces.findall(lower)))
+        pieces = self.find_pieces.findall(lower)
+        return b"".join([self.piece_ids(x) if len(x) <= LONG_PIECE else self.encode_piece(x) for x in pieces])
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text, which may hold special strings."""

@@ -5,8 +5,9 @@ aggregation gives the histogram of lengths over all documents. Dynamic programmi
 finds the bucket boundaries with the least padding. Inside a bucket, as many documents
 form a batch as fit the token budget at the bucket's padded length.
 
-Lengths enter the histogram in steps of at most 1/64 of their size, so it has a few hundred
-rows however many documents there are. A bucket ends at a length that a document really has.
+The histogram has a row per length that occurs, so it grows with the longest document, not with the number of
+documents. The best start of a bucket never moves back when its end moves on. Each step therefore halves the
+ranges of ends and of possible starts, and no table of all pairs is needed.
 Documents are numbered without a global sort: each bucket is dealt to parts of bounded
 size by a hash, parts are numbered in parallel, and the sizes of earlier parts are added.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +29,6 @@ from lapdelta.sources.workspace import stash
 
 BUCKETS = 12
 BATCH_TOKENS = 65_536
-#: Histogram steps per doubling of the length.
-STEPS = 64
 #: Documents that one task numbers, on average.
 PART_ROWS = 20_000
 
@@ -55,31 +55,54 @@ def token_length(text: Column, ranks_path: str) -> Column:
     return lengths(text)
 
 
-def bucket_ends(longest: np.ndarray, documents: np.ndarray, tokens: np.ndarray, buckets: int = BUCKETS) -> list[int]:
+def _add_bucket(before: np.ndarray, padding: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each last row: the least padding with one more bucket at the end, and the row where that starts.
+
+    ``before[i]`` is the least padding of the rows before ``i``, and ``padding(i, j)`` that of rows ``i`` to ``j`` in one bucket.
+    """
+    least, start = np.zeros(len(before), np.int64), np.zeros(len(before), np.int64)
+    first, last = np.array([0]), np.array([len(before) - 1])
+    low, high = first, last
+    while len(first):
+        middle = (first + last) // 2
+        widths = np.minimum(high, middle) - low + 1
+        offsets = np.cumsum(widths) - widths
+        tried = np.arange(widths.sum()) + np.repeat(low - offsets, widths)
+        cost = before[tried] + padding(tried, np.repeat(middle, widths))
+        least[middle] = np.minimum.reduceat(cost, offsets)
+        hits = np.flatnonzero(cost == np.repeat(least[middle], widths))
+        best = tried[hits[np.searchsorted(hits, offsets)]]  # the first hit of each range
+        start[middle] = best
+        left, right = first < middle, middle < last
+        first, last = np.concatenate([first[left], middle[right] + 1]), np.concatenate([middle[left] - 1, last[right]])
+        low, high = np.concatenate([low[left], best[right]]), np.concatenate([best[left], high[right]])
+    return least, start
+
+
+def bucket_ends(lengths: np.ndarray, documents: np.ndarray, buckets: int = BUCKETS) -> list[int]:
     """Padded lengths of at most ``buckets`` buckets with the least padding, ascending.
 
-    The histogram's rows are in ascending order: the longest document of each row, the
-    number of documents, and their tokens.
+    The histogram has ascending lengths and the number of documents of each.
     """
-    if not len(longest):
+    if not len(lengths):
         return []
-    count, total = np.concatenate([[0], np.cumsum(documents)]), np.concatenate([[0], np.cumsum(tokens)])
-    # padding[i, j]: rows i up to j in one bucket
-    padding = (count[None, 1:] - count[:-1, None]) * longest[None, :].astype(float) - (total[None, 1:] - total[:-1, None])
-    padding[np.tril_indices(len(longest), -1)] = np.inf
-    best, came_from = padding[0], []
-    for _ in range(1, min(buckets, len(longest))):
-        through = np.concatenate([[np.inf], best[:-1]])[:, None] + padding
-        start = through.argmin(axis=0)
-        better = through.min(axis=0) < best
-        came_from.append(np.where(better, start, -1))
-        best = np.minimum(best, through.min(axis=0))
-    ends, last = [], len(longest) - 1
-    for starts in reversed(came_from):
-        if starts[last] > 0:
-            ends.append(int(longest[last]))
-            last = starts[last] - 1
-    return sorted({*ends, int(longest[last])})
+    count, total = np.concatenate([[0], np.cumsum(documents)]), np.concatenate([[0], np.cumsum(documents * lengths)])
+
+    def padding(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return (count[j + 1] - count[i]) * lengths[j] - (total[j + 1] - total[i])
+
+    every = np.arange(len(lengths))
+    least, starts = padding(np.zeros_like(every), every), []
+    for _ in range(1, buckets):
+        least, start = _add_bucket(np.concatenate([[0], least[:-1]]), padding)
+        starts.append(start)
+    ends, last = [int(lengths[-1])], len(lengths) - 1
+    for start in reversed(starts):
+        if start[last] == 0:
+            break
+        last = start[last] - 1
+        ends.append(int(lengths[last]))
+    return ends[::-1]
 
 
 def pack(documents: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
@@ -91,16 +114,10 @@ def pack(documents: DataFrame, length: Column, buckets: int = BUCKETS, batch_tok
     an empty table gives an empty result. Other columns are not returned.
     """
     sized = stash(documents.select("doc_id", length.alias("n_tokens")), "lengths")
-    unit = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))) / STEPS)
-    rows = (
-        sized.groupBy(F.ceil(F.col("n_tokens") / unit).alias("step"), unit.alias("unit"))
-        .agg(F.max("n_tokens").alias("longest"), F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
-        .orderBy("longest")
-        .collect()
-    )
-    histogram = np.array([(x["longest"], x["documents"], x["tokens"]) for x in rows], np.int64).reshape(-1, 3)
-    ends = bucket_ends(*histogram.T, buckets) or [1]
-    parts = int(histogram[:, 1].sum()) // PART_ROWS + 1
+    rows = sized.groupBy("n_tokens").agg(F.count("*").alias("documents")).orderBy("n_tokens").collect()
+    lengths, documents = np.array([(x["n_tokens"], x["documents"]) for x in rows], np.int64).reshape(-1, 2).T
+    ends = bucket_ends(lengths, documents, buckets) or [1]
+    parts = int(documents.sum()) // PART_ROWS + 1
 
     padded = F.array(*[F.lit(max(1, end)).cast("long") for end in ends])
     bucket = sum(((F.col("n_tokens") > end).cast("int") for end in ends[1:-1]), (F.col("n_tokens") > ends[0]).cast("int"))

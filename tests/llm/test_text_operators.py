@@ -110,7 +110,7 @@ def test_bucket_ends_have_the_least_padding():
         def padding(ends):
             return sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts, strict=True))
 
-        found = packing.bucket_ends(lengths, counts, lengths * counts, 3)
+        found = packing.bucket_ends(lengths, counts, 3)
         others = ([*some, lengths[-1]] for size in range(3) for some in combinations(lengths[:-1], size))
         assert len(found) <= 3 and padding(found) == min(map(padding, others))
 
@@ -152,3 +152,32 @@ def test_empty_tables(spark, word_file, byte_file, tmp_path):
     assert token_blocks.read_token_blocks(spark, f"{tmp_path}/none").count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.score_documents(none, labels).count() == 0
+
+
+def test_packed_lengths_are_the_librarys_token_counts(spark, byte_file, tmp_path):
+    spark.createDataFrame(ODD_ROWS, ODD_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(byte_file)
+    tokenizer.encode_special_tokens = True
+    expected = sorted((i, len(tokenizer.encode(text or "", add_special_tokens=False).ids)) for i, text, _ in ODD_ROWS)
+    assert sorted((r.doc_id, r.n_tokens) for r in packing.packed_documents(spark, str(tmp_path)).collect()) == expected
+
+
+def test_word_vectors_equal_a_direct_computation():
+    texts = ["the car is fast", "the car , the road", None, "", "one"]
+    index, direct = quality.index_vectors(), np.zeros((quality.BUCKETS, quality.WIDTH))
+    for text in texts:
+        words = (text or "").split()
+        for at, word in enumerate(words):
+            for other in range(max(0, at - quality.WINDOW), min(len(words), at + quality.WINDOW + 1)):
+                if other != at:
+                    direct[quality.bucket(word)] += index[quality.bucket(words[other])]
+    assert np.allclose(quality.context_sums(texts), direct, atol=1e-5)
+
+
+def test_network_learns_and_is_calibrated():
+    rng = np.random.default_rng(8)
+    inputs = rng.normal(size=(3000, 5))
+    chance = 1 / (1 + np.exp(-2 * inputs[:, 0]))
+    labels = (rng.random(3000) < chance).astype(int)
+    found = quality.fit_network(inputs, labels, np.arange(3000) % 4 == 0).probability(inputs)
+    assert np.abs(found - chance).mean() < 0.07
