@@ -17,22 +17,31 @@ from lapdelta.sources.workspace import stash
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, with all their columns.
+
+    Null and empty texts are scored alike, and repeated rows stay or go together. An empty table stays empty.
+    """
     return keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without later copies of repeated line runs."""
+    """All documents, without later copies of repeated line runs in ``text`` and with ``n_chars`` as it is now.
+
+    Null and empty texts stay as they are. Rows that repeat both id and text count as one document.
+    """
     return deduplicate_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, with all its columns.
+
+    All texts without words are one group. Rows that repeat a kept id stay with it.
+    """
     return keep_first(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A batch and a slot for every document."""
+    """A batch and a slot for every row, those with null or empty texts included."""
     return pack_by_tokens(docs)
 
 
