@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 48
+SAMPLES = 40
 #: Samples that one row computes at a time, so that the generated code stays small enough to compile.
 PER_ROW = 8
 #: Hex digits of a sample.
