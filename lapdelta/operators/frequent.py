@@ -25,6 +25,8 @@ def join_by_frequency(
     common = facts.orderBy(F.desc(copies)).limit(frequent).select(*key, record.alias("_common"))
     marked = rows.join(F.broadcast(common), [*key], "left")
     marked = marked.withColumn("_dealt", F.when(F.col("_common").isNotNull(), F.xxhash64(spread)).otherwise(F.lit(0)))
-    others = facts.select(*key, record.alias("_other"), F.lit(0).cast("long").alias("_dealt"))
+    # Always 0, but not a constant: Spark would drop a constant from the join, and gather each key's rows again.
+    zero = F.least(F.col(copies), F.lit(0)).cast("long")
+    others = facts.select(*key, record.alias("_other"), zero.alias("_dealt"))
     joined = marked.join(others, [*key, "_dealt"], "left").withColumn("_found", F.coalesce("_common", "_other"))
     return joined.select(*rows.columns, *[F.col(f"_found.{name}").alias(name) for name in values])
