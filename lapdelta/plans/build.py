@@ -32,7 +32,7 @@ from lapdelta.plans.laps import (
     session_list,
 )
 from lapdelta.plans.quality import GATING_CHECKS, build_quality_report, check_results
-from lapdelta.plans.telemetry import build_staged_telemetry
+from lapdelta.plans.telemetry import build_staged_telemetry, count_samples
 from lapdelta.schemas import LAP_COLUMNS, SESSION, SESSION_RAW
 from lapdelta.sources.sinks import read_sessions, session_keys, write_sessions
 from lapdelta.sources.tables import RawTables
@@ -92,7 +92,7 @@ def build_marts(
         raw_laps=raw_laps,
         laps=laps,
         stage_laps=written["stage_laps"],
-        stage_telemetry=written["stage_telemetry"],
+        sample_counts=stash(count_samples(raw_telemetry), "sample-counts"),
         resample_to_grid=written["resample_to_grid"],
         delta_to_pole=written["delta_to_pole"],
         driver_dimension=written["driver_dimension"],

@@ -22,7 +22,7 @@ from lapdelta.plans.laps import (
     build_staged_laps,
     current_laps,
 )
-from lapdelta.plans.telemetry import build_staged_telemetry, distinct_samples
+from lapdelta.plans.telemetry import count_samples, distinct_samples
 from lapdelta.schemas import LAP_KEY_RAW
 from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import stash
@@ -30,12 +30,15 @@ from lapdelta.sources.workspace import stash
 
 @dataclass(frozen=True)
 class BuiltTables:
-    """Staged, intermediate and mart tables of one build, plus the raw laps they came from."""
+    """Staged, intermediate and mart tables of one build, plus the raw laps they came from.
+
+    Staged telemetry is represented by its counts per lap, which hold all that the checks need.
+    """
 
     raw_laps: DataFrame
     laps: DataFrame
     stage_laps: DataFrame
-    stage_telemetry: DataFrame
+    sample_counts: DataFrame
     resample_to_grid: DataFrame
     delta_to_pole: DataFrame
     driver_dimension: DataFrame
@@ -65,7 +68,7 @@ def build_tables(
         raw_laps=raw_laps,
         laps=laps,
         stage_laps=build_staged_laps(laps),
-        stage_telemetry=keep(build_staged_telemetry(raw_telemetry), "built-telemetry"),
+        sample_counts=keep(count_samples(raw_telemetry), "sample-counts"),
         resample_to_grid=grid,
         delta_to_pole=delta,
         driver_dimension=build_driver_dimension(laps),

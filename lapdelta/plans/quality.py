@@ -7,10 +7,10 @@ row per session and column rather than the samples themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapdelta.functions.columns import natural_key, staged_session
+from lapdelta.functions.columns import as_int, natural_key, staged_session
 from lapdelta.plans.built import BuiltTables, built_from_root, materialized_from_root
 from lapdelta.plans.laps import session_list, stage_laps
 from lapdelta.schemas import DRIVER_KEY, SESSION, SESSION_RAW
@@ -47,9 +47,35 @@ UNIQUE_KEYS = {
 }
 
 
+def _sample_prefix() -> Column:
+    """What the ids of a lap's telemetry samples start with."""
+    return natural_key(*SESSION_RAW, "Driver", as_int("LapNumber"))
+
+
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """Per session and column, the number of rows where the column is null; zeros left out."""
     counted = df.groupBy(*SESSION).agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    return _failing_cells(counted, table_name, columns)
+
+
+def sample_null_counts(counts: DataFrame, table_name: str = "stage_telemetry") -> DataFrame:
+    """``null_counts`` of staged telemetry, from its counts per lap.
+
+    Keys are the same for all samples of a lap, so a null there counts for each of them.
+    """
+    missing = {
+        "telemetry_sample_id": F.when(_sample_prefix().isNull(), F.col("samples")),
+        "driver_code": F.when(F.col("Driver").isNull(), F.col("samples")),
+        "distance_m": F.col("without_distance"),
+        "elapsed_seconds": F.col("without_time"),
+    }
+    columns = NOT_NULL_COLUMNS[table_name]
+    sums = [F.sum(F.coalesce(missing[c], F.lit(0))).alias(f"_n{i}") for i, c in enumerate(columns)]
+    return _failing_cells(counts.groupBy(*staged_session()).agg(*sums), table_name, columns)
+
+
+def _failing_cells(counted: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """A row per session and column with a count above zero."""
     cells = F.explode(
         F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("failing_rows")) for i, c in enumerate(columns)]
@@ -70,7 +96,7 @@ def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame
 def build_not_null_check(built: BuiltTables) -> DataFrame:
     out = None
     for name, cols in NOT_NULL_COLUMNS.items():
-        part = null_counts(getattr(built, name), name, cols)
+        part = sample_null_counts(built.sample_counts) if name == "stage_telemetry" else null_counts(getattr(built, name), name, cols)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -94,27 +120,21 @@ def repeated_keys(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     )
 
 
-def repeated_sample_ids(staged_telemetry: DataFrame, table_name: str = "stage_telemetry") -> DataFrame:
-    """Repeated ``telemetry_sample_id`` values without shuffling every sample id.
+def repeated_sample_ids(counts: DataFrame, table_name: str = "stage_telemetry") -> DataFrame:
+    """Repeated ``telemetry_sample_id`` values of staged telemetry, from its counts per lap.
 
-    An id is its lap's prefix, '-', and the sample's number, which counts 1..n within
-    a lap; the part after the last '-' is digits only, so two ids are equal exactly
-    when prefix and number are. Counting rows and the largest number per prefix is a
-    map-side combined aggregate (one row per lap crosses the network). A prefix whose
-    row count exceeds its largest number holds repeats; only those prefixes' rows are
-    grouped by id.
+    An id is its lap's prefix and the sample's number, which counts 1..n within a lap. It is repeated only if
+    several laps have the same prefix, and then once for each of them that has as many samples.
     """
-    with_prefix = staged_telemetry.where(F.col("telemetry_sample_id").isNotNull()).withColumn(
-        "_prefix", F.regexp_extract("telemetry_sample_id", r"^(.*)-[0-9]+$", 1)
-    )
-    suspicious = (
-        with_prefix.groupBy("_prefix")
-        .agg(F.count("*").alias("_rows"), F.max("sample_index").alias("_top"))
-        .where(F.col("_rows") != F.col("_top"))
-        .select("_prefix")
-    )
-    return repeated_keys(
-        with_prefix.join(suspicious, "_prefix", "left_semi"), table_name, ["telemetry_sample_id"]
+    prefix = _sample_prefix()
+    laps = counts.where(prefix.isNotNull()).groupBy(prefix.alias("prefix"), *staged_session())
+    shared = laps.agg(F.sort_array(F.collect_list("samples"), asc=False).alias("sizes")).where(F.size("sizes") > 1)
+    numbers = shared.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), F.col("sizes")[1])))
+    return numbers.select(
+        F.lit(table_name).alias("table_name"),
+        *SESSION,
+        natural_key("prefix", "number").alias("key_value"),
+        F.size(F.filter("sizes", lambda n: n >= F.col("number"))).cast("long").alias("occurrences"),
     )
 
 
@@ -122,7 +142,7 @@ def build_unique_check(built: BuiltTables) -> DataFrame:
     out = None
     for name, key in UNIQUE_KEYS.items():
         if name == "stage_telemetry":
-            part = repeated_sample_ids(built.stage_telemetry, name)
+            part = repeated_sample_ids(built.sample_counts)
         else:
             part = repeated_keys(getattr(built, name), name, key)
         out = part if out is None else out.unionByName(part)

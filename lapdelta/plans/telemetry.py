@@ -67,6 +67,15 @@ def build_staged_telemetry(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def count_samples(telemetry: DataFrame) -> DataFrame:
+    """Per lap, as delivered: its distinct ``samples``, and how many are ``without_distance`` or ``without_time``."""
+    return distinct_samples(telemetry).groupBy(*LAP_KEY_RAW).agg(
+        F.count("*").alias("samples"),
+        F.count_if(nan_to_null("Distance").isNull()).alias("without_distance"),
+        F.count_if(nan_to_null("Time_seconds").isNull()).alias("without_time"),
+    )
+
+
 def stage_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct sample, numbered within its lap in time order, orphans kept."""
     return build_staged_telemetry(RawTables(spark, root).telemetry())

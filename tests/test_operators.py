@@ -8,10 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapdelta.operators.asof import asof_backward
+from lapdelta.operators.frequent import join_by_frequency
 from lapdelta.operators.latest import latest_per_key
 from lapdelta.operators.ordered import number_distinct_rows
 from lapdelta.operators.resample import resample_on_grid
 from lapdelta.operators.runs import held_values, run_ids
+from lapdelta.plans import quality
+from lapdelta.plans.telemetry import build_staged_telemetry, count_samples
+from tests.rows import sample_rows
 
 
 def test_latest_per_key_repeats_corrections_and_ambiguity(spark):
@@ -141,15 +145,31 @@ def test_runs_and_held_values(spark):
     assert [r.held for r in out] == [10.0] * 7 + [None]
 
 
-def test_repeated_sample_ids_only_flags_real_repeats(spark):
-    from lapdelta.plans.quality import repeated_sample_ids
-
-    # Two laps share the prefix "S-1-Q-AAA-2" (made up); a third lap is clean.
-    rows = [("S-1-Q-AAA-2-%d" % i, i) for i in (1, 2, 3)] + [("S-1-Q-AAA-2-%d" % i, i) for i in (1, 2)]
-    rows += [("S-1-Q-AAA-21-%d" % i, i) for i in (1, 2)] + [(None, 1)]
-    df = spark.createDataFrame(
-        [(r[0], r[1], "S", 1, 1, "Q") for r in rows],
-        "telemetry_sample_id string, sample_index long, series string, season int, round_number int, session_name string",
-    )
-    got = sorted((r.key_value, r.occurrences) for r in repeated_sample_ids(df).collect())
-    assert got == [("S-1-Q-AAA-2-1", 2), ("S-1-Q-AAA-2-2", 2)]
+def test_checks_of_sample_counts_equal_those_of_staged_samples(spark):
+    # Made-up samples. Laps 2, 2.25 and 2.5 share the prefix "Test Cup-2025-01-Q-AAA-2"; lap 21 is clean.
+    sizes = {2.0: 3, 2.25: 2, 2.5: 1, 21.0: 4, float("nan"): 2}
+    samples = [
+        {"Driver": "AAA", "LapNumber": lap, "Distance": float(k) if k else None, "Time_seconds": float("nan") if k == 1 else 1.0 * k}
+        for lap, size in sizes.items() for k in range(size)
+    ]
+    raw = sample_rows(spark, samples + samples[:2])
+    staged, counts = build_staged_telemetry(raw), count_samples(raw)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    repeats = rows(quality.repeated_sample_ids(counts))
+    assert [r[-2:] for r in repeats] == [("Test Cup-2025-01-Q-AAA-2-1", 3), ("Test Cup-2025-01-Q-AAA-2-2", 2)]
+    assert repeats == rows(quality.repeated_keys(staged, "stage_telemetry", ["telemetry_sample_id"]))
+    nulls = rows(quality.sample_null_counts(counts))
+    assert {r[1]: r[-1] for r in nulls} == {"telemetry_sample_id": 2, "distance_m": 5, "elapsed_seconds": 4}
+    assert nulls == rows(quality.null_counts(staged, "stage_telemetry", quality.NOT_NULL_COLUMNS["stage_telemetry"]))
+
+
+def test_common_keys_are_joined_like_any_other(spark):
+    rows = [(k % 7 if k % 2 else 0, k) for k in range(200)] + [(99, 500), (99, 501)]
+    table = spark.createDataFrame(rows, "key int, value int")
+    facts = table.where("key != 99").groupBy("key").agg(F.count("*").alias("n"), F.min("value").alias("least"))
+    found = join_by_frequency(table, facts, ["key"], "n", F.col("value"), frequent=2).collect()
+    least = {key: min(v for k, v in rows if k == key) for key, _ in rows if key != 99}
+    assert sorted(map(tuple, found), key=str) == sorted(((k, v, least.get(k)) for k, v in rows), key=str)
