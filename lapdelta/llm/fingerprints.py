@@ -8,7 +8,7 @@ draw the same pair with a probability equal to their generalised Jaccard similar
 sum of the smaller weights over the sum of the larger ones.
 
 A fingerprint is ``SAMPLES`` such pairs, hashed to 16 bits each. The share of equal samples of
-two fingerprints estimates the similarity, with a standard error of at most 0.08.
+two fingerprints estimates the similarity, with a standard error of at most 0.09.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 40
+SAMPLES = 32
 #: Samples that one row computes at a time, so that the generated code stays small enough to compile.
 PER_ROW = 8
 #: Hex digits of a sample.
