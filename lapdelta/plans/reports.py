@@ -16,7 +16,7 @@ from lapdelta.plans.laps import session_list
 from lapdelta.schemas import DRIVER_KEY, SESSION
 from lapdelta.sources.sinks import read_sessions, write_sessions
 from lapdelta.sources.tables import RawTables
-from lapdelta.sources.workspace import fresh_dir
+from lapdelta.sources.workspace import fresh_dir, stash
 
 
 class UnknownDriverError(ValueError):
@@ -27,16 +27,18 @@ def build_driver_gap_report(fact: DataFrame, driver_code: str) -> DataFrame:
     """One driver's segments in every session they drove, in session and track order.
 
     The code is upper-cased and otherwise matched as given. A code that matches no
-    fact row raises :class:`UnknownDriverError`.
+    fact row raises :class:`UnknownDriverError`. The driver's rows are written once, so that
+    looking for them and returning them takes one pass.
     """
     code = driver_code.upper()
-    rows = fact.where(F.col("driver_code") == F.lit(code)).select(
+    own = fact.where(F.col("driver_code") == F.lit(code)).select(
         *DRIVER_KEY,
         "segment_start_m",
         "delta_change_seconds",
         "cumulative_delta_seconds",
         "min_speed_kph",
     )
+    rows = stash(own, "driver-gaps")
     if rows.isEmpty():
         raise UnknownDriverError(f"no segment rows for driver code {code!r}")
     return rows.orderBy(*SESSION, "segment_start_m")
@@ -59,7 +61,10 @@ def most_traced_driver(fact: DataFrame) -> str:
 def driver_gap_report(spark: SparkSession, root: str, driver_code: str | None = None) -> DataFrame:
     """Segment gaps of one driver (by default the one with the most segments) in track order."""
     fact = segment_gaps(spark, root)
-    return build_driver_gap_report(fact, driver_code or most_traced_driver(fact))
+    if driver_code is None:
+        fact = stash(fact, "segment-gaps")
+        driver_code = most_traced_driver(fact)
+    return build_driver_gap_report(fact, driver_code)
 
 
 def build_driver_summary(fact: DataFrame) -> DataFrame:

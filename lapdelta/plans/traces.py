@@ -26,6 +26,7 @@ from lapdelta.plans.telemetry import (
 )
 from lapdelta.schemas import DRIVER_KEY, LAP_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.tables import RawTables
+from lapdelta.sources.workspace import stash
 
 DRS_OPEN_CODES = [10, 12, 14]
 FULL_THROTTLE_PCT = 99.0
@@ -248,15 +249,20 @@ def lap_delta_to_own_best(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_driver_vs_driver(grid: DataFrame, driver_a: str, driver_b: str) -> DataFrame:
-    """Elapsed-time gap between two drivers at every grid point both have, in every shared session."""
+    """Elapsed-time gap between two drivers at every grid point both have, in every shared session.
+
+    Both drivers' rows of a grid point meet in one group, which keeps the grid's partitioning on the session.
+    """
     a, b = driver_a.upper(), driver_b.upper()
-    left = grid.where(F.col("driver_code") == F.lit(a)).select(
-        *SESSION, "grid_index", "nominal_distance_m", F.col("elapsed_seconds_at_grid").alias("elapsed_a_seconds")
-    )
-    right = grid.where(F.col("driver_code") == F.lit(b)).select(
-        *SESSION, "grid_index", F.col("elapsed_seconds_at_grid").alias("elapsed_b_seconds")
+    is_a, is_b = F.col("driver_code") == F.lit(a), F.col("driver_code") == F.lit(b)
+    elapsed = F.col("elapsed_seconds_at_grid")
+    points = grid.where(is_a | is_b).groupBy(*SESSION, "grid_index").agg(
+        F.max(F.when(is_a, F.col("nominal_distance_m"))).alias("nominal_distance_m"),
+        F.max(F.when(is_a, elapsed)).alias("elapsed_a_seconds"),
+        F.max(F.when(is_b, elapsed)).alias("elapsed_b_seconds"),
+        (F.bool_or(is_a) & F.bool_or(is_b)).alias("_both"),
     )
-    return left.join(right, [*SESSION, "grid_index"]).select(
+    return points.where("_both").select(
         *SESSION,
         F.lit(a).alias("driver_a"),
         F.lit(b).alias("driver_b"),
@@ -289,6 +295,7 @@ def driver_vs_driver_delta(
     """Gap between two drivers (by default the two with the most traces) at every common grid point."""
     grid = resample_to_grid(spark, root)
     if driver_a is None or driver_b is None:
+        grid = stash(grid, "grid")
         driver_a, driver_b = most_shared_pair(grid)
     return build_driver_vs_driver(grid, driver_a, driver_b)
 

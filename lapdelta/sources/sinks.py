@@ -20,20 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapdelta.sources.workspace import stash
+from lapdelta.sources.workspace import file_system, stash
 
 VERSION = "_version"
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
-    """``path`` and its file system, as the cluster sees them."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _current_version(spark: SparkSession, path: str) -> str | None:
     """The version whose list of sessions counts; none before the first write has finished."""
-    folder, files = _file_system(spark, f"{path}/current")
+    folder, files = file_system(spark, f"{path}/current")
     names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
     return max(names, default=None)
 
@@ -86,7 +80,7 @@ def write_sessions(
     about = {"schema": df.schema.json(), "format": file_format}
     sessions = sessions.withColumn(VERSION, F.col(VERSION).alias(VERSION, metadata=about))
     sessions.coalesce(1).write.parquet(f"{path}/sessions/{version}")
-    switch, files = _file_system(spark, f"{path}/current/{version}")
+    switch, files = file_system(spark, f"{path}/current/{version}")
     files.createNewFile(switch)
 
 

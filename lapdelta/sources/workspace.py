@@ -8,9 +8,20 @@ session's warehouse, which executors share too.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders made so far by the job that ``settle`` is running, if any.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """``path`` and its file system, as the cluster sees them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session."""
@@ -24,7 +35,11 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
 
 
 def stash(df: DataFrame, label: str) -> DataFrame:
@@ -37,3 +52,22 @@ def stash(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settle(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write the result of ``job`` like ``stash``, then delete the work folders that ``job`` made on the way.
+
+    Nothing reads them any more once the result is written. Calls can be nested: the result of an inner one is a
+    work folder of the outer one. If the job fails, its folders stay.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        result = job()
+    finally:
+        _made.reset(outer)
+    settled = stash(result, label)
+    for path in made:
+        folder, files = file_system(spark, path)
+        files.delete(folder, True)
+    return settled

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapdelta.operators.asof import asof_backward
+from lapdelta.operators.components import connected_components
 from lapdelta.operators.frequent import join_by_frequency
 from lapdelta.operators.latest import latest_per_key
 from lapdelta.operators.ordered import number_distinct_rows
@@ -173,3 +174,17 @@ def test_common_keys_are_joined_like_any_other(spark):
     found = join_by_frequency(table, facts, ["key"], "n", F.col("value"), frequent=2).collect()
     least = {key: min(v for k, v in rows if k == key) for key, _ in rows if key != 99}
     assert sorted(map(tuple, found), key=str) == sorted(((k, v, least.get(k)) for k, v in rows), key=str)
+
+
+def test_connected_components_of_a_long_chain_and_random_links(spark):
+    rng = np.random.default_rng(4)
+    chain = [(i, i + 1) for i in range(100, 160)]
+    links = [*chain, *map(tuple, rng.integers(0, 80, (50, 2)).tolist()), (200, 200), (201, None), (100, 101)]
+    root = {node: node for link in links if None not in link and link[0] != link[1] for node in link}
+    for _ in root:
+        for a, b in links:
+            if a in root and b in root:
+                root[a] = root[b] = min(root[a], root[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {row.node: row.root for row in found.collect()} == root
+    assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
