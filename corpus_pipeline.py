@@ -13,7 +13,7 @@ from lapdelta.llm.line_dedup import deduplicate_lines
 from lapdelta.llm.packing import pack_by_tokens
 from lapdelta.llm.quality import keep_good
 from lapdelta.llm.simhash import keep_first
-from lapdelta.sources.workspace import stash
+from lapdelta.sources.workspace import settle
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir`` and return the last one's result."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = stash(stage(spark, docs, sf_dir), "pipeline")
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the documents in ``sf_dir`` and return the last one's result.
+
+    Once a stage's result is written, the work folders made for it are deleted, the stage before it included.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return spark.read.parquet(f"{sf_dir}/documents.parquet")
+        stage = STAGES[count - 1][1]
+        return settle(spark, lambda: stage(spark, after(count - 1), sf_dir), "pipeline")
+
+    return STAGES[-1][1](spark, after(len(STAGES) - 1), sf_dir)
