@@ -83,7 +83,7 @@ def traffic_on_best_laps(spark: SparkSession, root: str) -> DataFrame:
 def build_replay(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Each lap's position and speed at every whole second of the session clock, and how many cars were on track."""
     started = _started(laps).select(*LAP_KEY_RAW, "LapStartTime_seconds")
-    samples = cleaned_samples(telemetry.join(started, LAP_KEY_RAW, "left_semi")).join(started, LAP_KEY_RAW)
+    samples = cleaned_samples(telemetry, started).join(started, LAP_KEY_RAW)
     lap = Window.partitionBy(*LAP_KEY_RAW)
     in_order = lap.orderBy("sample_index")
     clocked = (
