@@ -55,7 +55,7 @@ def build_traffic(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     key = [F.col("Driver").alias("driver_code"), as_int("LapNumber").alias("lap_number")]
     best = best_laps(laps).select(*staged_session(), *key, F.lit(True).alias("_is_best"))
     starts = started.select(*staged_session(), *key, "LapStartTime_seconds").join(best, [*DRIVER_KEY, "lap_number"], "left")
-    samples = cleaned_samples(telemetry.join(started.select(*LAP_KEY_RAW), LAP_KEY_RAW, "left_semi"))
+    samples = cleaned_samples(telemetry, started.select(*LAP_KEY_RAW))
     passes = build_distance_marks(samples).join(starts, [*DRIVER_KEY, "lap_number"])
     clock = _clock_ms(F.col("LapStartTime_seconds"), F.col("sample_time_seconds"))
     passes = passes.select(*DRIVER_KEY, "lap_number", "mark_m", "_is_best", clock.alias("clock_ms"))

@@ -23,7 +23,7 @@ def test_samples_are_dealt_by_their_number(tables):
     assert cleaned.count() == 60
 
 
-@pytest.mark.parametrize("build", [on_track.build_replay])
+@pytest.mark.parametrize("build", [on_track.build_replay, on_track.build_traffic])
 def test_jobs_over_all_laps_deal_samples(tables, capsys, build):
     build(*tables).explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
