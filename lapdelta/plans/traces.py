@@ -184,7 +184,7 @@ def speed_at_distance_marks(spark: SparkSession, root: str) -> DataFrame:
 def build_all_laps_grid(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Every timed lap's trace on the 501-point relative grid, with the session's best-lap length."""
     timed = laps.where(is_timed("LapTime_seconds")).select(*LAP_KEY_RAW)
-    samples = cleaned_samples(telemetry.join(timed, LAP_KEY_RAW, "left_semi"))
+    samples = cleaned_samples(telemetry, timed)
     means = build_mean_lap_lengths(build_lap_lengths(laps, telemetry))
     grid = resample_on_grid(
         samples,

@@ -3,7 +3,7 @@
 import pytest
 
 from lapdelta.operators import dealing
-from lapdelta.plans import on_track, telemetry
+from lapdelta.plans import on_track, telemetry, traces
 from tests.rows import lap_rows, sample_rows
 
 DRIVERS = [f"D{i:02}" for i in range(20)]
@@ -23,7 +23,7 @@ def test_samples_are_dealt_by_their_number(tables):
     assert cleaned.count() == 60
 
 
-@pytest.mark.parametrize("build", [on_track.build_replay, on_track.build_traffic])
+@pytest.mark.parametrize("build", [on_track.build_replay, on_track.build_traffic, traces.build_all_laps_grid])
 def test_jobs_over_all_laps_deal_samples(tables, capsys, build):
     build(*tables).explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
