@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapdelta.functions.columns import as_int, is_timed, staged_session
+from lapdelta.operators.dealing import deal_rows
 from lapdelta.operators.resample import GridAxis, asof_on_grid, resample_on_grid
 from lapdelta.operators.runs import held_values, run_ids
-from lapdelta.plans.gaps import build_grid, driver_lap_figures, resample_to_grid, session_poles
+from lapdelta.plans.gaps import GRID_INTERVALS, build_grid, driver_lap_figures, resample_to_grid, session_poles
 from lapdelta.plans.laps import best_laps, build_pole_times, current_laps
 from lapdelta.plans.telemetry import (
     TRACE_ORDER,
@@ -230,7 +231,8 @@ def build_delta_to_own_best(all_grid: DataFrame, laps: DataFrame) -> DataFrame:
     best_grid = all_grid.join(best, DRIVER_KEY).where(F.col("lap_number") == F.col("_best_lap")).select(
         *DRIVER_KEY, "grid_index", F.col("elapsed_seconds_at_grid").alias("_best_elapsed")
     )
-    d = all_grid.join(best_grid, [*DRIVER_KEY, "grid_index"]).withColumn(
+    point, rows = [*DRIVER_KEY, "grid_index"], laps.count() * (GRID_INTERVALS + 1)
+    d = deal_rows(all_grid, point, rows).join(deal_rows(best_grid, point, rows), point).withColumn(
         "_delta", F.col("elapsed_seconds_at_grid") - F.col("_best_elapsed")
     )
     return d.groupBy(*DRIVER_KEY, "lap_number").agg(

@@ -27,3 +27,10 @@ def test_samples_are_dealt_by_their_number(tables):
 def test_jobs_over_all_laps_deal_samples(tables, capsys, build):
     build(*tables).explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_laps_are_compared_in_tasks_of_bounded_size(tables, capsys):
+    laps, samples = tables
+    compared = traces.build_delta_to_own_best(traces.build_all_laps_grid(laps, samples), laps)
+    compared.explain()
+    assert ", 5010), REPARTITION_BY_NUM" in capsys.readouterr().out
