@@ -116,3 +116,10 @@ def test_a_batch_delivered_twice_counts_once(spark, tmp_path):
         arrived = fold_arrivals(spark, path, batch, number)
     counts = {(r.round_number, r.lap_rows, r.laps, r.sample_rows, r.traces) for r in build_completeness(arrived).collect()}
     assert counts == {(1, 4, 1, 0, 0), (2, 2, 1, 0, 0)}
+
+
+def test_arrivals_of_a_season_share_a_file(spark, tmp_path):
+    path = tmp_path / "arrived"
+    batch = laps(spark, *[(f"{k:02d}", "AAA", 1, 80.0, "x") for k in range(1, 6)]).withColumn("feed", F.lit("lap_times"))
+    assert build_completeness(fold_arrivals(spark, str(path), batch, 0)).count() == 5
+    assert len(list(path.glob("rows/**/*.parquet"))) == 1
