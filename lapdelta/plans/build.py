@@ -9,6 +9,7 @@ fact and dimension rows published to the marts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapdelta.plans.built import BuiltTables
-from lapdelta.plans.gaps import FACT_COLUMNS, FACT_SCHEMA, build_final_delta, build_gap_tables
+from lapdelta.plans.gaps import (
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    best_lap_keys,
+    build_delta,
+    build_final_delta,
+    build_segment_fact,
+    driver_lap_figures,
+    resample_best_laps,
+    session_poles,
+)
 from lapdelta.plans.landing import (
     LandedLaps,
     read_best_lap_telemetry,
@@ -32,8 +43,8 @@ from lapdelta.plans.laps import (
     session_list,
 )
 from lapdelta.plans.quality import GATING_CHECKS, build_quality_report, check_results
-from lapdelta.plans.telemetry import build_staged_telemetry, count_samples
-from lapdelta.schemas import LAP_COLUMNS, SESSION, SESSION_RAW
+from lapdelta.plans.telemetry import count_distinct_samples, distinct_samples, of_best_laps, stage_samples
+from lapdelta.schemas import LAP_COLUMNS, LAP_KEY_RAW, SESSION, SESSION_RAW
 from lapdelta.sources.sinks import read_sessions, session_keys, write_sessions
 from lapdelta.sources.tables import RawTables
 from lapdelta.sources.workspace import fresh_dir, stash
@@ -49,9 +60,9 @@ class BuildFolders:
         return f"{self.root}/{name}"
 
 
-def _replace(df: DataFrame, path: str, sessions: DataFrame) -> DataFrame:
+def _replace(df: DataFrame, path: str, sessions: DataFrame, sort_cols: Sequence[str] = ()) -> DataFrame:
     """Replace ``sessions`` of the table at ``path`` by ``df``, and read only these sessions back."""
-    write_sessions(df, path, SESSION, replaced=sessions)
+    write_sessions(df, path, SESSION, sort_cols, sessions)
     return read_sessions(df.sparkSession, path).join(sessions, SESSION, "left_semi").select(*df.columns)
 
 
@@ -63,6 +74,9 @@ def build_marts(
     Columns: session, ``fact_rows``, ``dimension_rows``, ``failed_checks`` and
     ``published``. Fact and dimension rows of passing sessions replace those sessions
     in ``marts/``; other sessions there stay untouched, also those that now fail a check.
+
+    The telemetry is sorted once: its distinct, numbered samples are written to the work folder, from which
+    the best-lap traces, the staged samples and the counts for the checks are taken.
     """
     landed = LandedLaps(folders.path("landed"))
     write_landed_laps(raw_laps, landed)
@@ -71,33 +85,39 @@ def build_marts(
     laps = read_landed(spark, landed).join(raw_sessions, SESSION_RAW, "left_semi").select(*LAP_COLUMNS)
 
     trace_path = folders.path("landed/best_lap_telemetry")
-    write_best_lap_telemetry(laps, raw_telemetry, trace_path, raw_sessions)
+    samples = stash(distinct_samples(raw_telemetry), "distinct-samples")
+    write_best_lap_telemetry(of_best_laps(laps, samples), trace_path, raw_sessions)
     traces = read_best_lap_telemetry(spark, trace_path).join(raw_sessions, SESSION_RAW, "left_semi")
 
-    grid, delta, fact = build_gap_tables(laps, traces.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")))
-    tables = {
-        "stage_laps": build_staged_laps(laps),
-        "stage_telemetry": build_staged_telemetry(raw_telemetry),
-        "resample_to_grid": grid,
-        "delta_to_pole": delta,
-        "segment_gap_fact": fact,
-        "driver_dimension": build_driver_dimension(laps),
+    figures = stash(driver_lap_figures(laps), "lap-figures")
+    best = distinct_samples(traces.join(best_lap_keys(figures), LAP_KEY_RAW, "left_semi"))
+
+    def staged(name: str, df: DataFrame, *order: str) -> DataFrame:
+        return _replace(df, folders.path(f"staged/{name}"), sessions, order)
+
+    stage_laps = staged("stage_laps", build_staged_laps(laps))
+    staged("stage_telemetry", stage_samples(samples))
+    grid = staged("resample_to_grid", resample_best_laps(best), "driver_code", "grid_index")
+    delta = build_delta(grid.repartition(*SESSION), session_poles(figures))
+    delta = staged("delta_to_pole", delta, "driver_code", "grid_index")
+    written = {
+        name: _replace(df, folders.path(f"build/{name}"), sessions)
+        for name, df in {
+            "segment_gap_fact": build_segment_fact(delta, figures),
+            "driver_dimension": build_driver_dimension(laps),
+        }.items()
     }
-    written = {}
-    for name, df in tables.items():
-        part = "build" if name in ("segment_gap_fact", "driver_dimension") else "staged"
-        written[name] = _replace(df, folders.path(f"{part}/{name}"), sessions)
 
     built = BuiltTables(
         raw_laps=raw_laps,
         laps=laps,
-        stage_laps=written["stage_laps"],
-        sample_counts=stash(count_samples(raw_telemetry), "sample-counts"),
-        resample_to_grid=written["resample_to_grid"],
-        delta_to_pole=written["delta_to_pole"],
+        stage_laps=stage_laps,
+        sample_counts=stash(count_distinct_samples(samples), "sample-counts"),
+        resample_to_grid=grid,
+        delta_to_pole=delta,
         driver_dimension=written["driver_dimension"],
         segment_gap_fact=written["segment_gap_fact"],
-        final_delta=build_final_delta(written["delta_to_pole"]),
+        final_delta=build_final_delta(delta),
         best_lap_time=build_best_lap_times(laps),
         pole_time=build_pole_times(laps),
     )

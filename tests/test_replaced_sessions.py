@@ -123,3 +123,18 @@ def test_arrivals_of_a_season_share_a_file(spark, tmp_path):
     batch = laps(spark, *[(f"{k:02d}", "AAA", 1, 80.0, "x") for k in range(1, 6)]).withColumn("feed", F.lit("lap_times"))
     assert build_completeness(fold_arrivals(spark, str(path), batch, 0)).count() == 5
     assert len(list(path.glob("rows/**/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("job", [build_marts])
+def test_telemetry_is_read_in_full_only_once(spark, tmp_path, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(speed):
+        read.add(1)
+        return speed
+
+    trace = [{"Driver": "AAA", "LapNumber": 1.0, "Distance": 10.0 * k, "Time_seconds": 0.9 * k, "Speed": 99.0} for k in range(101)]
+    samples = sample_rows(spark, trace).withColumn("Speed", F.udf(counted, "double")("Speed"))
+    best = lap_rows(spark, [{"Driver": "AAA", "LapNumber": 1.0, "LapTime_seconds": 90.0, "Team": "x"}])
+    assert job(spark, best, samples, BuildFolders(str(tmp_path / "build"))).count() > 0
+    assert read.value == len(trace)
