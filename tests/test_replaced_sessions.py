@@ -125,8 +125,9 @@ def test_arrivals_of_a_season_share_a_file(spark, tmp_path):
     assert len(list(path.glob("rows/**/*.parquet"))) == 1
 
 
-@pytest.mark.parametrize("job", [build_marts])
+@pytest.mark.parametrize("job", [build_marts, refresh_stale_sessions])
 def test_telemetry_is_read_in_full_only_once(spark, tmp_path, job):
+    """A refresh also looks up delivery times, for which it doesn't need the speeds."""
     read = spark.sparkContext.accumulator(0)
 
     def counted(speed):
