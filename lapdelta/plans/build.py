@@ -61,8 +61,8 @@ class BuildFolders:
 
 
 def _replace(df: DataFrame, path: str, sessions: DataFrame, sort_cols: Sequence[str] = ()) -> DataFrame:
-    """Replace ``sessions`` of the table at ``path`` by ``df``, and read only these sessions back."""
-    write_sessions(df, path, SESSION, sort_cols, sessions)
+    """Replace ``sessions`` of the table at ``path`` by ``df``, which has no others, and read only these back."""
+    write_sessions(df, path, SESSION, sort_cols, sessions, all_listed=True)
     return read_sessions(df.sparkSession, path).join(sessions, SESSION, "left_semi").select(*df.columns)
 
 
@@ -75,8 +75,9 @@ def build_marts(
     ``published``. Fact and dimension rows of passing sessions replace those sessions
     in ``marts/``; other sessions there stay untouched, also those that now fail a check.
 
-    The telemetry is sorted once: its distinct, numbered samples are written to the work folder, from which
-    the best-lap traces, the staged samples and the counts for the checks are taken.
+    The telemetry is shuffled and sorted once: its distinct, numbered samples are written to the work folder, from
+    which the best-lap traces, the staged samples and the counts for the checks are taken. They lie there session
+    by session, so the staged samples go straight to the folders of their sessions.
     """
     landed = LandedLaps(folders.path("landed"))
     write_landed_laps(raw_laps, landed)
@@ -85,7 +86,7 @@ def build_marts(
     laps = read_landed(spark, landed).join(raw_sessions, SESSION_RAW, "left_semi").select(*LAP_COLUMNS)
 
     trace_path = folders.path("landed/best_lap_telemetry")
-    samples = stash(distinct_samples(raw_telemetry), "distinct-samples")
+    samples = stash(distinct_samples(raw_telemetry.repartition(*SESSION_RAW)), "distinct-samples")
     write_best_lap_telemetry(of_best_laps(laps, samples), trace_path, raw_sessions)
     traces = read_best_lap_telemetry(spark, trace_path).join(raw_sessions, SESSION_RAW, "left_semi")
 
@@ -96,7 +97,7 @@ def build_marts(
         return _replace(df, folders.path(f"staged/{name}"), sessions, order)
 
     stage_laps = staged("stage_laps", build_staged_laps(laps))
-    staged("stage_telemetry", stage_samples(samples))
+    write_sessions(stage_samples(samples), folders.path("staged/stage_telemetry"), SESSION, replaced=sessions, clustered=True)
     grid = staged("resample_to_grid", resample_best_laps(best), "driver_code", "grid_index")
     delta = build_delta(grid.repartition(*SESSION), session_poles(figures))
     delta = staged("delta_to_pole", delta, "driver_code", "grid_index")
@@ -127,7 +128,7 @@ def build_marts(
     passing = outcome.where(F.col("failed_checks") == 0).select(*SESSION)
     for name in ("segment_gap_fact", "driver_dimension"):
         published = written[name].join(passing, SESSION, "left_semi")
-        write_sessions(published, folders.path(f"marts/{name}"), SESSION, replaced=passing)
+        write_sessions(published, folders.path(f"marts/{name}"), SESSION, replaced=passing, all_listed=True)
 
     fact_rows = written["segment_gap_fact"].groupBy(*SESSION).agg(F.count("*").alias("fact_rows"))
     dim_rows = written["driver_dimension"].groupBy(*SESSION).agg(F.count("*").alias("dimension_rows"))
@@ -198,7 +199,8 @@ def refresh_stale_sessions(
             raw_telemetry.join(keys, SESSION_RAW, "left_semi"),
             folders,
         )
-        write_sessions(stale.withColumnRenamed("seen_through", "built_through"), state_path, SESSION_RAW)
+        built = stale.withColumnRenamed("seen_through", "built_through")
+        write_sessions(built, state_path, SESSION_RAW, replaced=stale, all_listed=True)
     return read_built_fact(spark, folders)
 
 

@@ -125,6 +125,13 @@ def test_arrivals_of_a_season_share_a_file(spark, tmp_path):
     assert len(list(path.glob("rows/**/*.parquet"))) == 1
 
 
+def test_several_tasks_open_the_files_of_many_small_sessions(spark, tmp_path):
+    write_sessions(laps(spark, *[(f"{k:02d}", "AAA", 1, 80.0, "x") for k in range(1, 25)]), str(tmp_path), SESSION_RAW)
+    files = [file.name for file in tmp_path.glob("rows/**/*.parquet")]
+    assert len(files) == 24
+    assert len({name.split("-")[1] for name in files}) > 1
+
+
 @pytest.mark.parametrize("job", [build_marts, refresh_stale_sessions])
 def test_telemetry_is_read_in_full_only_once(spark, tmp_path, job):
     """A refresh also looks up delivery times, for which it doesn't need the speeds."""
